@@ -163,6 +163,20 @@ def with_model(select: str) -> str:
     return MODEL_SQL + select
 
 
+def band_case_sql(col: str, edges) -> str:
+    """SQL CASE giving the right-closed band label of ``col``."""
+    parts = [
+        f"WHEN {col} > {lo} AND {col} <= {hi} THEN '({lo}, {hi}]'" for lo, hi in zip(edges[:-1], edges[1:])
+    ]
+    return "CASE " + " ".join(parts) + " END"
+
+
+def band_values_sql(set_name: str, edges) -> str:
+    """SQL VALUES list of (set_name, band label) rows."""
+    rows = [f"('{set_name}', '({lo}, {hi}]')" for lo, hi in zip(edges[:-1], edges[1:])]
+    return "VALUES " + ", ".join(rows)
+
+
 BUILD_TRANSACTIONS_SQL = with_model(f"SELECT {TRANSACTION_SELECT}, Route_ID, Trip_ID FROM transactions")
 BUILD_ROUTES_SQL = with_model("SELECT Route_ID, Departure_Station, Arrival_Station, Route_Name FROM routes")
 BUILD_TRIPS_SQL = with_model("SELECT * FROM trips")
