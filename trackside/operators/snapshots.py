@@ -1,0 +1,68 @@
+"""Restartable upserts into a Parquet table kept as committed snapshots.
+
+Plain Parquet has no row-level MERGE, so a stored table that is upserted
+batch after batch is kept as a sequence of immutable snapshot folders plus
+a commit log.  A batch writes its new snapshot into a fresh folder, then
+records a commit naming that folder and the batch it covered.  Readers and
+restarts only ever follow the latest commit, so a batch that stopped half
+way is simply redone: its unfinished folder is never referenced.
+
+Commit records are tiny JSON rows written and read with Spark, so the
+table may live on any file system the cluster can reach.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("batch", T.StringType()),
+        T.StructField("path", T.StringType()),
+    ]
+)
+
+
+class SnapshotTable:
+    """A table at ``root`` whose current state is its latest committed snapshot."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
+        except AnalysisException:
+            return None
+
+    def latest(self) -> dict | None:
+        """The latest commit record (version, batch, path), or None before the first."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        rows = commits.orderBy(F.col("version").desc()).limit(1).collect()
+        return rows[0].asDict() if rows else None
+
+    def committed_batches(self) -> DataFrame | None:
+        return self._commits()
+
+    def read(self) -> DataFrame | None:
+        head = self.latest()
+        return None if head is None else self.spark.read.parquet(head["path"])
+
+    def commit(self, df: DataFrame, batch: str) -> dict:
+        """Write ``df`` as the next snapshot and commit it for ``batch``."""
+        head = self.latest()
+        version = 0 if head is None else int(head["version"]) + 1
+        path = f"{self.root}/data/{version:010d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame([(version, batch, path)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:010d}")
+        return {"version": version, "batch": batch, "path": path}

@@ -44,6 +44,12 @@ TRANSACTION_SELECT = (
     "Peak_Category, Refunded_Amount, Profit"
 )
 
+# Among rows tied on the greatest Loaded_At, the one with the greatest content
+# (field by field in feed order, a null below any value) is kept as current.
+GREATEST_CONTENT_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST" for c in _RAW_COLUMNS.split(", ") if c not in ("Transaction_ID", "Loaded_At")
+)
+
 MODEL_SQL = f"""
 WITH
 feed AS (SELECT DISTINCT {_RAW_COLUMNS} FROM ticket_sales),
