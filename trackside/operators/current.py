@@ -37,30 +37,35 @@ INVALID_REASONS = (
 )
 
 
-def latest_records(feed: DataFrame) -> DataFrame:
-    """One row per Transaction_ID: its current content, Loaded_At, conflict flag and row_count."""
+def record_aggregates(with_row_count: bool = True) -> list[Column]:
+    """Aggregates over the rows of one Transaction_ID (see ``summarise``)."""
     content = F.struct(*[F.col(c) for c in CONTENT_COLS])
     newest_first = F.struct((-F.unix_micros(F.col(LOADED))).alias("order"), content.alias("row"))
     newest_last = F.struct(F.col(LOADED).alias("order"), content.alias("row"))
-    summary = (
-        feed.select(KEY, LOADED, *CONTENT_COLS)
-        .distinct()
-        .groupBy(KEY)
-        .agg(
-            F.max(newest_last).alias("hi"),
-            F.min(newest_first).alias("lo"),
-            F.count(F.lit(1)).alias("row_count"),
-        )
-    )
-    return summary.select(
+    aggs = [F.max(newest_last).alias("hi"), F.min(newest_first).alias("lo")]
+    if with_row_count:
+        aggs.append(F.count(F.lit(1)).alias("row_count"))
+    return aggs
+
+
+def summarise(grouped: DataFrame) -> DataFrame:
+    """Turn ``record_aggregates`` output into the current record and its conflict flag."""
+    extra = [F.col("row_count")] if "row_count" in grouped.columns else []
+    return grouped.select(
         KEY,
         F.col("hi.order").alias(LOADED),
         (~F.col("hi.row").eqNullSafe(F.col("lo.row"))).alias("conflict"),
-        F.col("row_count"),
+        *extra,
         *[F.col(f"hi.row.{c}").alias(c) for c in CONTENT_COLS],
     )
 
 
+def latest_records(feed: DataFrame) -> DataFrame:
+    """One row per Transaction_ID: its current content, Loaded_At, conflict flag and row_count."""
+    distinct_rows = feed.select(KEY, LOADED, *CONTENT_COLS).distinct()
+    return summarise(distinct_rows.groupBy(KEY).agg(*record_aggregates()))
+
+
 def invalid_reason(conflict: Column | None = None) -> Column:
     """First failed check of a current record, or null when it is valid."""
     checks = [

@@ -46,14 +46,14 @@ def _first_by_transaction(c: str) -> Column:
     return picked.getField("v").alias(c)
 
 
-def roll_up_trips(sales_with_route: DataFrame) -> DataFrame:
-    """One row per trip with Trip_ID 1..n in order of the trip keys."""
+def trip_aggregates(sales: DataFrame, keys: list[str]) -> DataFrame:
+    """Trip measures per ``keys`` (one train run), before numbering."""
     status_rank = (
         F.when(F.col("Journey_Status") == rules.DELAYED, 2)
         .when(F.col("Journey_Status") == rules.CANCELLED, 1)
         .otherwise(0)
     )
-    trips = sales_with_route.groupBy(*TRIP_KEYS).agg(
+    trips = sales.groupBy(*keys).agg(
         _first_by_transaction("Arrival_Time"),
         _first_by_transaction("Actual_Arrival_Time"),
         F.avg("Journey_Duration_Minutes").alias("Journey_Duration_Minutes"),
@@ -62,11 +62,16 @@ def roll_up_trips(sales_with_route: DataFrame) -> DataFrame:
         F.coalesce(F.mode("Reason_for_Delay", True), F.lit(rules.NO_DELAY)).alias("Reason_for_Delay"),
         F.max(status_rank).alias("_status"),
     )
-    trips = trips.withColumn(
+    return trips.withColumn(
         "Journey_Status",
         F.when(F.col("_status") == 2, F.lit(rules.DELAYED))
         .when(F.col("_status") == 1, F.lit(rules.CANCELLED))
         .otherwise(F.lit(rules.ON_TIME)),
     ).drop("_status")
+
+
+def roll_up_trips(sales_with_route: DataFrame) -> DataFrame:
+    """One row per trip with Trip_ID 1..n in order of the trip keys."""
+    trips = trip_aggregates(sales_with_route, TRIP_KEYS)
     numbered = number_in_order(trips, ["Route_ID", "Date_of_Journey"], ["Departure_Time"], "Trip_ID")
     return numbered.select(*TRIP_COLUMNS)

@@ -53,16 +53,27 @@ class SnapshotTable:
     def committed_batches(self) -> DataFrame | None:
         return self._commits()
 
-    def read(self) -> DataFrame | None:
+    def read(self, part: str | None = None) -> DataFrame | None:
+        """The latest snapshot (or its named ``part``), None before the first commit."""
         head = self.latest()
-        return None if head is None else self.spark.read.parquet(head["path"])
+        if head is None:
+            return None
+        return self.spark.read.parquet(head["path"] if part is None else f"{head['path']}/{part}")
+
+    def commit(self, data: DataFrame | dict[str, DataFrame], batch: str) -> dict:
+        """Write ``data`` as the next snapshot and commit it for ``batch``.
 
-    def commit(self, df: DataFrame, batch: str) -> dict:
-        """Write ``df`` as the next snapshot and commit it for ``batch``."""
+        ``data`` is one table, or several named parts that become visible
+        together with the single commit record.
+        """
         head = self.latest()
         version = 0 if head is None else int(head["version"]) + 1
         path = f"{self.root}/data/{version:010d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        if isinstance(data, dict):
+            for part, df in data.items():
+                df.write.mode("errorifexists").parquet(f"{path}/{part}")
+        else:
+            data.write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame([(version, batch, path)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:010d}")
         return {"version": version, "batch": batch, "path": path}
