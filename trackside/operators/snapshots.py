@@ -35,6 +35,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._head: dict | None = None
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -43,12 +44,17 @@ class SnapshotTable:
             return None
 
     def latest(self) -> dict | None:
-        """The latest commit record (version, batch, path), or None before the first."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        rows = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0].asDict() if rows else None
+        """The latest commit record (version, batch, path), or None before the first.
+
+        Read from the commit log once; afterwards this writer's own commits
+        keep it current.
+        """
+        if self._head is None:
+            commits = self._commits()
+            if commits is not None:
+                rows = commits.orderBy(F.col("version").desc()).limit(1).collect()
+                self._head = rows[0].asDict() if rows else None
+        return self._head
 
     def committed_batches(self) -> DataFrame | None:
         return self._commits()
@@ -76,4 +82,5 @@ class SnapshotTable:
             data.write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame([(version, batch, path)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:010d}")
-        return {"version": version, "batch": batch, "path": path}
+        self._head = {"version": version, "batch": batch, "path": path}
+        return self._head
