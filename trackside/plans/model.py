@@ -59,7 +59,10 @@ def _materialise(df: DataFrame, path: str | None, partition_by: str | None = Non
         return kept
     writer = df.write.mode("overwrite")
     if partition_by:
-        df = df.sortWithinPartitions(partition_by)
+        # Rebalance on the partition column so each folder gets a few files of
+        # the advisory size, instead of one small file per (task, value); a
+        # value holding a large share of rows is split across several tasks.
+        df = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by)
         writer = df.write.mode("overwrite").partitionBy(partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
