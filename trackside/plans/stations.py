@@ -120,15 +120,17 @@ def approx_distinct_trips_by_station(spark: SparkSession, tables_dir: str, rsd:
 
     HyperLogLog++ sketches merge on the map side, so the distinct counts
     never need every trip of a busy station in one task.  The relative
-    standard deviation is 1 %, far inside a 5 % tolerance.
+    standard deviation is 1 %, far inside a 5 % tolerance.  Within one
+    departure station a Trip_ID stands for exactly one (arrival station,
+    journey date, departure time), so the sketch hashes that single long
+    instead of a three-field struct.
     """
-    trip = F.struct("Arrival_Station", "Date_of_Journey", "Departure_Time")
     return (
         load_model(spark, tables_dir)
         .transactions.groupBy("Departure_Station")
         .agg(
             F.count(F.lit(1)).alias("sales"),
-            F.approx_count_distinct(trip, rsd).alias("trips"),
+            F.approx_count_distinct("Trip_ID", rsd).alias("trips"),
             F.approx_count_distinct("Date_of_Journey", rsd).alias("dates"),
         )
     )
