@@ -19,8 +19,9 @@ replayed micro-batch whose id is already committed is skipped, so a restart
 from the checkpoint gives the same tables as one uninterrupted run.
 
 The state store holds one entry per sale ever seen: late rows of any age
-must still be resolved, so no watermark can expire it.  On a cluster the
-RocksDB state store provider keeps that state off the JVM heap.
+must still be resolved, so no watermark can expire it.  Sessions from
+``trackside.session.get_session`` select the RocksDB state store provider,
+which keeps that state off the JVM heap.
 """
 
 from __future__ import annotations
