@@ -40,15 +40,21 @@ def upsert(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         return merged.select(
             *RAW_COLUMNS, F.when(F.col("conflict"), "conflict").otherwise("ok").alias("status")
         )
-    kept = stored.select(KEY, F.col(LOADED).alias("_old_loaded"), F.col("status").alias("_old_status"))
-    merged = latest_records(stored.select(*RAW_COLUMNS).unionByName(incoming))
+    # Only sales named in the batch can change; the rest of the store is
+    # carried over as it is, without being aggregated again.
+    touched = incoming.select(KEY).distinct()
+    untouched = stored.join(touched, on=KEY, how="left_anti").select(*STORE_COLUMNS)
+    affected = stored.join(touched, on=KEY, how="left_semi")
+    kept = affected.select(KEY, F.col(LOADED).alias("_old_loaded"), F.col("status").alias("_old_status"))
+    merged = latest_records(affected.select(*RAW_COLUMNS).unionByName(incoming))
     still_conflict = (F.col("_old_status") == "conflict") & (F.col("_old_loaded") == F.col(LOADED))
-    return merged.join(kept, on=KEY, how="left").select(
+    updated = merged.join(kept, on=KEY, how="left").select(
         *RAW_COLUMNS,
         F.when(F.col("conflict") | F.coalesce(still_conflict, F.lit(False)), "conflict")
         .otherwise("ok")
         .alias("status"),
     )
+    return untouched.unionByName(updated)
 
 
 def run_incremental_load(
