@@ -31,9 +31,17 @@ TRIP_COLUMNS = [
 ROUTE_COLUMNS = ["Route_ID", "Departure_Station", "Arrival_Station", "Route_Name"]
 
 
-def build_routes(sales: DataFrame) -> DataFrame:
-    """Distinct ordered station pairs numbered 1..n by (departure, arrival)."""
-    pairs = sales.select("Departure_Station", "Arrival_Station").distinct()
+def station_pairs(sales: DataFrame) -> DataFrame:
+    """Distinct ordered (departure, arrival) station pairs of the sales."""
+    return sales.select("Departure_Station", "Arrival_Station").distinct()
+
+
+def number_routes(pairs: DataFrame) -> DataFrame:
+    """Route dimension from distinct station pairs: Route_ID 1..n by (departure, arrival).
+
+    The numbering reads ``pairs`` several times; pass a written table so the
+    sales are not scanned again for each read.
+    """
     numbered = number_in_order(pairs, ["Departure_Station"], ["Arrival_Station"], "Route_ID")
     return numbered.withColumn(
         "Route_Name", F.concat(F.col("Departure_Station"), F.lit("_"), F.col("Arrival_Station"))
@@ -70,8 +78,21 @@ def trip_aggregates(sales: DataFrame, keys: list[str]) -> DataFrame:
     ).drop("_status")
 
 
-def roll_up_trips(sales_with_route: DataFrame) -> DataFrame:
-    """One row per trip with Trip_ID 1..n in order of the trip keys."""
-    trips = trip_aggregates(sales_with_route, TRIP_KEYS)
+def build_routes(sales: DataFrame) -> DataFrame:
+    """Distinct ordered station pairs numbered 1..n by (departure, arrival)."""
+    return number_routes(station_pairs(sales))
+
+
+def number_trips(trips: DataFrame) -> DataFrame:
+    """Trip_ID 1..n in order of the trip keys, over unnumbered trip aggregates.
+
+    The numbering reads ``trips`` several times; pass a written table so the
+    sales are not aggregated again for each read.
+    """
     numbered = number_in_order(trips, ["Route_ID", "Date_of_Journey"], ["Departure_Time"], "Trip_ID")
     return numbered.select(*TRIP_COLUMNS)
+
+
+def roll_up_trips(sales_with_route: DataFrame) -> DataFrame:
+    """One row per trip with Trip_ID 1..n in order of the trip keys."""
+    return number_trips(trip_aggregates(sales_with_route, TRIP_KEYS))

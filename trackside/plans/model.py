@@ -6,7 +6,9 @@ lineage:
 
 ``current_sales``  current record of every sale, with ``reason`` when invalid
 ``quarantine``     invalid current sales with their reason (side output)
+``station_pairs``  distinct (departure, arrival) pairs, before numbering
 ``routes``         route dimension, Route_ID 1..n by station names
+``trip_rollup``    one row per train run, before numbering
 ``trips``          trip rollup, Trip_ID 1..n by (route, date, departure)
 ``transactions``   cleaned, enriched sale fact with Route_ID and Trip_ID,
                    partitioned by Date_of_Journey
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from trackside.operators.current import KEY, checked_records
 from trackside.operators.enrich import TRANSACTION_COLUMNS, prepare_sales
 from trackside.operators.keys import broadcast_if_small
-from trackside.operators.rollup import TRIP_KEYS, build_routes, roll_up_trips
+from trackside.operators.rollup import TRIP_KEYS, number_routes, number_trips, station_pairs, trip_aggregates
 from trackside.session import new_run_dir
 from trackside.sources.feed import read_sales
 
@@ -86,12 +88,17 @@ def build_model(feed: DataFrame, out_dir: str | None) -> Model:
     )
 
     sales = prepare_sales(current.filter(F.col("reason").isNull()))
-    routes = _materialise(build_routes(sales), _sub(out_dir, "routes"))
+    # Numbering reads its input several times, so the distinct station pairs
+    # and the unnumbered trip rollup are written first: the sales are scanned
+    # and shuffled once for each, not once per read.
+    pairs = _materialise(station_pairs(sales), _sub(out_dir, "station_pairs"))
+    routes = _materialise(number_routes(pairs), _sub(out_dir, "routes"))
 
     route_keys = broadcast_if_small(routes.select("Route_ID", "Departure_Station", "Arrival_Station"))
     sales_r = sales.join(route_keys, on=["Departure_Station", "Arrival_Station"], how="inner")
 
-    trips = _materialise(roll_up_trips(sales_r), _sub(out_dir, "trips"))
+    rollup = _materialise(trip_aggregates(sales_r, TRIP_KEYS), _sub(out_dir, "trip_rollup"))
+    trips = _materialise(number_trips(rollup), _sub(out_dir, "trips"))
 
     # Sort-merge join on the trip key; adaptive execution turns it into a
     # broadcast when the trip table is measured small, and splits a skewed
