@@ -139,8 +139,9 @@ def sales_by_delay_band(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("band")
         .agg(F.count(F.lit(1)).alias("sales"))
     )
-    dims = F.broadcast(M.band_frame(spark, SALE_DELAY_BANDS))
-    return dims.join(agg, on="band", how="left").select(
+    # The aggregate has at most one row per defined band, so it is the broadcast side.
+    dims = M.band_frame(spark, SALE_DELAY_BANDS)
+    return dims.join(F.broadcast(agg), on="band", how="left").select(
         "band", F.coalesce(F.col("sales"), F.lit(0)).cast("bigint").alias("sales")
     )
 
@@ -162,8 +163,9 @@ def refund_rate_by_delay_band(spark: SparkSession, tables_dir: str) -> DataFrame
         .groupBy("band")
         .agg(F.count(F.lit(1)).alias("sales"), M.rate(_refunded()).alias("refunded_rate"))
     )
-    dims = F.broadcast(M.band_frame(spark, REFUND_DELAY_BANDS))
-    return dims.join(agg, on="band", how="left").select(
+    # The aggregate has at most one row per defined band, so it is the broadcast side.
+    dims = M.band_frame(spark, REFUND_DELAY_BANDS)
+    return dims.join(F.broadcast(agg), on="band", how="left").select(
         "band", F.coalesce(F.col("sales"), F.lit(0)).cast("bigint").alias("sales"), "refunded_rate"
     )
 

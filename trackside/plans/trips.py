@@ -204,7 +204,8 @@ def duration_band_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     dims = M.band_frame(spark, DURATION_BANDS_A, band_set="A").unionByName(
         M.band_frame(spark, DURATION_BANDS_B, band_set="B")
     )
-    out = F.broadcast(dims).join(agg, on=["band_set", "band"], how="left")
+    # The aggregate has at most one row per defined band, so it is the broadcast side.
+    out = dims.join(F.broadcast(agg), on=["band_set", "band"], how="left")
     is_a = F.col("band_set") == "A"
     return out.select(
         "band_set",
@@ -249,9 +250,9 @@ def delay_band_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     dims = M.band_frame(spark, DELAY_BANDS_A, band_set="A").unionByName(
         M.band_frame(spark, DELAY_BANDS_B, band_set="B")
     )
+    # The aggregate has at most one row per defined band, so it is the broadcast side.
     return (
-        F.broadcast(dims)
-        .join(agg, on=["band_set", "band"], how="left")
+        dims.join(F.broadcast(agg), on=["band_set", "band"], how="left")
         .select(
             "band_set",
             "band",
