@@ -42,6 +42,7 @@ REPORTS = [
     (routes.route_month_delay_trend, routes.ROUTE_MONTH_DELAY_TREND_SQL),
     (routes.route_demand, routes.ROUTE_DEMAND_SQL),
     (routes.top_routes_by_sales, routes.TOP_ROUTES_BY_SALES_SQL),
+    (routes.payment_method_mix_by_route, routes.PAYMENT_METHOD_MIX_BY_ROUTE_SQL),
     (routes.route_revenue, routes.ROUTE_REVENUE_SQL),
     (routes.top_routes_by_revenue, routes.TOP_ROUTES_BY_REVENUE_SQL),
     (routes.top_routes_by_refunds, routes.TOP_ROUTES_BY_REFUNDS_SQL),

@@ -310,6 +310,27 @@ FROM sale_routes GROUP BY Route_Name"""
 ROUTE_DEMAND_SQL = with_model(_ROUTE_DEMAND_SELECT)
 
 
+def payment_method_mix_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route and payment method: sales, gross price and share of the route's sales.
+
+    One partial aggregation per (route, payment method); the share window
+    then runs over the aggregated rows, a handful per route.
+    """
+    mix = (
+        sales_with_names(load_model(spark, tables_dir))
+        .groupBy("Route_Name", "Payment_Method")
+        .agg(F.count(F.lit(1)).alias("sales"), M.money_sum("Price").alias("gross"))
+    )
+    return mix.select("Route_Name", "Payment_Method", "sales", "gross", M.share("sales", ["Route_Name"]))
+
+
+PAYMENT_METHOD_MIX_BY_ROUTE_SQL = with_model(
+    """SELECT Route_Name, Payment_Method, count(*) AS sales, CAST(sum(Price) AS DECIMAL(38, 4)) AS gross,
+       CAST(count(*) AS DOUBLE) * 100 / sum(count(*)) OVER (PARTITION BY Route_Name) AS share
+FROM sale_routes GROUP BY Route_Name, Payment_Method"""
+)
+
+
 def top_routes_by_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten routes with the most sales."""
     demand = route_demand_of(load_model(spark, tables_dir))
