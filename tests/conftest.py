@@ -1,19 +1,14 @@
-"""Shared fixtures: one local Spark session, the table folders, DuckDB over the raw tables."""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from trackside.session import get_session
 
-DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
-RAW_TABLES = ("ticket_sales", "sale_amendments", "stations")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -31,16 +26,3 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch() -> Path:
     return Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-
-
-def tables(name: str) -> str:
-    return str(DATA_ROOT / name)
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the raw tables of ``tables_dir`` registered under their names."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con

@@ -1,10 +1,30 @@
-"""Order-free comparison of result rows from Spark and from DuckDB."""
+"""Test data location, DuckDB over the raw tables, and order-free row comparison."""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
+import os
+from pathlib import Path
+
+import duckdb
+
+DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
+RAW_TABLES = ("ticket_sales", "sale_amendments", "stations")
+
+
+def tables(name: str) -> str:
+    return str(DATA_ROOT / name)
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the raw tables of ``tables_dir`` registered under their names."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in RAW_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+    return con
 
 
 def _norm(v):

@@ -12,7 +12,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from support import tables
 from trackside.plans import learning, refunds, routes, stations, trips
 from trackside.plans.model import load_model
 

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import DATA_ROOT, duck, tables
-from support import assert_matches_sql
+from support import DATA_ROOT, assert_matches_sql, duck, tables
 from trackside.plans import amendments, incremental, model, model_sql, refunds, revenue, routes, sales, stations, trips
 from trackside.streaming import ingest
 

@@ -16,8 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import tables
-from support import assert_matches_sql, assert_same_rows
+from support import assert_matches_sql, assert_same_rows, tables
 from trackside.plans import incremental
 from trackside.sources.feed import SALES_SCHEMA
 from trackside.streaming import ingest

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import tables
+from support import tables
 
 from trackside.plans import model, revenue, routes, trips
 
