@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,7 +19,9 @@ from tokenizers import Tokenizer
 #: A cut here never changes the ids: the space always opens the next token.
 PART_START = re.compile(r"(?= [^\s])")
 #: Parts that a worker remembers (about 200 bytes each) before it starts anew.
-REMEMBERED_PARTS = 400_000
+REMEMBERED_PARTS = 300_000
+#: Texts whose parts are in memory together.
+TEXTS_AT_ONCE = 100
 
 
 class TextEncoder:
@@ -32,18 +35,24 @@ class TextEncoder:
         self.end = np.array([end_id], dtype).tobytes()
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, then the end id; a null text counts as empty."""
+        texts = iter(texts)
+        while block := list(islice(texts, TEXTS_AT_ONCE)):
+            yield from self._encode_block(block)
+
+    def _encode_block(self, texts: list[str | None]) -> Iterator[bytes]:
         cut = [PART_START.split(text) if text else [] for text in texts]
         if len(self.known) > REMEMBERED_PARTS:
             self.known = {}
         known = self.known
         new = list({part for parts in cut for part in parts if part not in known})
         for start in range(0, len(new), 10_000):
-            block = new[start : start + 10_000]
-            for part, code in zip(block, self.tokenizer.encode_batch_fast(block, add_special_tokens=False)):
+            some = new[start : start + 10_000]
+            for part, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 known[part] = np.array(code.ids, self.dtype).tobytes()
-        return [b"".join([known[part] for part in parts]) + self.end for parts in cut]
+        for parts in cut:
+            yield b"".join([known[part] for part in parts]) + self.end
 
 
 _encoders: dict[tuple, TextEncoder] = {}

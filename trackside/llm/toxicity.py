@@ -44,7 +44,7 @@ WORD = re.compile(r"[^\W_]+")
 QUOTES = re.compile(r"[\"“”„«»]")
 FEATURES = ["abuse", "misspelled", "quoted", "cluster"]
 #: Words a worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 @dataclass
@@ -113,12 +113,11 @@ class ToxicityModel:
 def learn_lexicon(examples: DataFrame) -> dict[str, float]:
     """Terms of toxic documents from `examples` (text, toxic), with their log odds."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
-    stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS]
+    stem = lambda word, n: F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*")))
+    forms = F.flatten(F.transform(words, lambda word: F.array(word, *[stem(word, n) for n in STEM_LENGTHS])))
     terms = (
-        examples.select("toxic", F.monotonically_increasing_id().alias("row"), F.explode(words).alias("word"))
-        .select("toxic", "row", F.explode(F.array("word", *stems)).alias("term"))
+        examples.select("toxic", F.explode(F.array_distinct(forms)).alias("term"))
         .filter("term is not null")
-        .distinct()
         .groupBy("term")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
         .filter((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))))
