@@ -25,14 +25,13 @@ are ignored.
 
 from __future__ import annotations
 
-import pandas as pd
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.llm.components import component_roots
-from trackside.llm.tables import read_table, saved
+from trackside.llm.tables import read_table, saved, text_function
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -63,11 +62,8 @@ def fingerprint(text: str | None, size: int = SHINGLE_WORDS) -> int:
 
 
 def simhash(text: Column, size: int = SHINGLE_WORDS) -> Column:
-    @F.pandas_udf("long")
-    def compute(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(text, size) for text in texts], dtype="int64")
-
-    return compute(F.coalesce(text, F.lit("")))
+    """The SimHash of each text."""
+    return text_function(lambda whole: fingerprint(whole, size), "long")(text)
 
 
 def covering_masks(radius: int = RADIUS, bits: int = BITS) -> list[int]:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackside.llm.cutting_stock import cutting_plan
-from trackside.llm.tables import read_table, saved
+from trackside.llm.tables import few_texts_at_once, read_table, saved
 from trackside.llm.token_ids import shared_encoder
 
 SEQUENCE = 4096
@@ -55,6 +55,7 @@ def cut_documents(
 
     schema = PIECE + (", ids binary" if keep_ids else "")
     names = [column.split()[0] for column in schema.split(", ")]
+    few_texts_at_once(documents.sparkSession)
     # An id as text passes through pandas whole, with or without nulls beside it.
     texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
     as_text = schema.replace("doc_id long", "doc_id string")

@@ -21,11 +21,10 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.llm.tables import read_table
+from trackside.llm.tables import read_table, text_function
 
 #: Code points between the ends of two parts of one credential at most.
 SCOPE = 200
@@ -102,30 +101,22 @@ def credential_spans(text: str | None, scope: int = SCOPE) -> list[tuple[str, in
 
 def secret_spans(text: Column) -> Column:
     """All reported spans of a text, as an array of (kind, start, end)."""
+    return text_function(lambda whole: [dict(zip(("kind", "start", "end"), span)) for span in credential_spans(whole)], SPAN)(text)
 
-    @F.pandas_udf(SPAN)
-    def find(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: [{"kind": k, "start": s, "end": e} for k, s, e in credential_spans(text)])
 
-    return find(F.coalesce(text, F.lit("")))
+def masked(text: str, mask: str = "[secret]") -> str:
+    """The text with a mark in place of each stretch of reported spans."""
+    parts, done = [], 0
+    for _, start, end in credential_spans(text):
+        if start >= done:
+            parts += [text[done:start], mask]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
-def without_secrets(text: Column, mask: str = "[secret]") -> Column:
-    """The text with every reported span replaced; null stays null."""
-
-    @F.pandas_udf("string")
-    def redact(texts: pd.Series) -> pd.Series:
-        def clean(text: str | None) -> str | None:
-            parts, done = [], 0
-            for _, start, end in credential_spans(text):
-                if end > done:
-                    parts += [text[done:start], mask] if start >= done else []
-                    done = end
-            return "".join([*parts, text[done:]]) if parts else text
-
-        return texts.map(clean)
-
-    return redact(text)
+def without_secrets(text: Column) -> Column:
+    """The text with every reported span masked; null stays null."""
+    return F.when(text.isNotNull(), text_function(masked, "string")(text))
 
 
 def _listed(spans: str) -> Column:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +29,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def few_texts_at_once(spark: SparkSession | None = None) -> None:
+    """Has Spark hand whole texts to Python workers in small batches.
+
+    The default of 10,000 rows is meant for narrow rows; documents are thousands
+    of characters long, and each worker holds a batch in several forms.
+    """
+    (spark or SparkSession.active()).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
+def text_function(function: Callable[[str], Any], returns: str) -> Callable[[Column], Column]:
+    """A column function that applies `function` to whole texts; null counts as empty."""
+    few_texts_at_once()
+
+    @F.pandas_udf(returns)
+    def apply(texts: pd.Series) -> pd.Series:
+        return pd.Series([function(text) for text in texts], dtype=object)
+
+    return lambda text: apply(F.coalesce(text, F.lit("")))
+
+
 def fold(doc_id: str | Column, folds: int) -> Column:
     """A document's fold from 0 to folds - 1, by the crc32 of its id as text."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id

@@ -1,9 +1,10 @@
 """Token ids of whole texts, by a vocabulary file of the tokenizers library.
 
 Both kinds of vocabulary files used here (byte-level BPE and BPE with word
-ends) encode the parts of a text independently of each other when it is cut
-in front of a space that a visible character follows.  Corpora repeat their
-words, so each worker encodes a part once and then looks it up.
+ends) encode a text in pieces that do not depend on each other.  A space opens
+a new piece unless it stands between other white space, and so does a mark of
+punctuation after a letter or digit.  Corpora repeat their words, so each
+worker encodes a word once and then looks it up.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from itertools import islice
 import numpy as np
 from tokenizers import Tokenizer
 
-#: A cut here never changes the ids: the space always opens the next token.
-PART_START = re.compile(r"(?= [^\s])")
-#: Parts that a worker remembers (about 200 bytes each) before it starts anew.
-REMEMBERED_PARTS = 300_000
-#: Texts whose parts are in memory together.
+#: A space between other white space, or between that and the end of the text.
+INNER_SPACE = re.compile(r"\s (?:\s|$)")
+#: Where a text with such spaces may be cut.
+WORD_START = re.compile(r"(?= [^\s])")
+PUNCTUATION = ".,;:!?"
+#: Words that a worker remembers in each of two generations (about 200 bytes each).
+REMEMBERED_WORDS = 150_000
+#: Texts whose words are in memory together.
 TEXTS_AT_ONCE = 100
 
 
@@ -33,7 +37,9 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         self.dtype = dtype
         self.end = np.array([end_id], dtype).tobytes()
-        self.known: dict[str, bytes] = {}
+        #: The ids of words with the space before them; what is in use moves from older to recent.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, then the end id; a null text counts as empty."""
@@ -42,17 +48,37 @@ class TextEncoder:
             yield from self._encode_block(block)
 
     def _encode_block(self, texts: list[str | None]) -> Iterator[bytes]:
-        cut = [PART_START.split(text) if text else [] for text in texts]
-        if len(self.known) > REMEMBERED_PARTS:
-            self.known = {}
-        known = self.known
-        new = list({part for parts in cut for part in parts if part not in known})
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            for part, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[part] = np.array(code.ids, self.dtype).tobytes()
-        for parts in cut:
-            yield b"".join([known[part] for part in parts]) + self.end
+        heads, tails = [], []
+        for text in texts:
+            if text and INNER_SPACE.search(text):
+                head, *tail = WORD_START.split(text)
+                tail = [part[1:] for part in tail]
+            else:
+                head, *tail = (text or "").split(" ")
+            heads.append(head)
+            tails.append(tail)
+        if len(self.recent) > REMEMBERED_WORDS:
+            self.recent, self.older = {}, self.recent
+        recent, older = self.recent, self.older
+        new = []
+        for word in set().union(*tails).difference(recent):
+            if word in older:
+                recent[word] = older[word]
+            else:
+                new.append(word)
+        recent.update(zip(new, self._codes([f" {word}" for word in new])))
+        for first, tail in zip(self._codes(heads), tails):
+            yield b"".join([first, *[recent[word] for word in tail], self.end])
+
+    def _codes(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part, with its closing punctuation encoded apart."""
+        words = [part.rstrip(PUNCTUATION) for part in parts]
+        words = [word if word and word[-1].isalnum() else part for word, part in zip(words, parts)]
+        rests = [part[len(word) :] for word, part in zip(words, parts)]
+        pieces = list({*words, *rests})
+        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        codes = {piece: np.array(code.ids, self.dtype).tobytes() for piece, code in zip(pieces, encoded)}
+        return [codes[word] + codes[rest] for word, rest in zip(words, rests)]
 
 
 _encoders: dict[tuple, TextEncoder] = {}

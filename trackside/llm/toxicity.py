@@ -24,13 +24,12 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.llm.lexicon_trie import LexiconTrie
 from trackside.llm.logistic import fit_logistic
-from trackside.llm.tables import fold, read_table, saved
+from trackside.llm.tables import fold, read_table, saved, text_function
 
 #: Labelled documents to learn from, at most (chosen by a hash of their ids).
 SAMPLE_ROWS = 20_000
@@ -143,24 +142,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
         likely = min(max(kinds[1] / max(kinds[0], 1), 1e-9), 1 - 1e-9)
         return ToxicityModel({}, np.array([math.log(likely / (1 - likely)), *[0.0] * len(FEATURES)]))
     model = ToxicityModel(learn_lexicon(examples), np.zeros(len(FEATURES) + 1))
-
-    @F.pandas_udf("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
-        return texts.map(model.features)
-
-    rows = examples.select("toxic", features(F.coalesce("text", F.lit(""))).alias("features")).toPandas()
+    features = text_function(model.features, "array<double>")
+    rows = examples.select("toxic", features(F.col("text")).alias("features")).toPandas()
     model.weights = fit_logistic(np.array(rows["features"].tolist()), rows["toxic"].to_numpy(float))
     return model
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """How likely a text is toxic, from 0 to 1."""
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(model.score).astype("float64")
-
-    return score(F.coalesce(text, F.lit("")))
+    return text_function(model.score, "double")(text)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
