@@ -28,6 +28,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,36 +142,40 @@ class Seating:
         """Weight that each context gives to its parent's probabilities."""
         return STRENGTH + self.discounts[0] * self.tables
 
+    def even(self) -> float:
+        """Weight that the parent gives to each single word, seen or not."""
+        return (STRENGTH + self.discounts[1] * self.parent_tables) / (self.words + 1)
+
     def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         """The parent's probability of words with so many customers and tables there."""
-        even = (STRENGTH + self.discounts[1] * self.parent_tables) / (self.words + 1)
-        return (customers - self.discounts[1] * tables + even) / (STRENGTH + self.tables.sum())
+        return (customers - self.discounts[1] * tables + self.even()) / float(STRENGTH + self.tables.sum())
 
 
 def sweep(state: DataFrame, seating: Seating, number: int) -> DataFrame:
     """Seats all customers anew; adds the seating to the sampled ones after settling."""
-    sampled = number >= SETTLING
+    sample = number - SETTLING
 
-    def reseat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            random = np.random.default_rng([number, int(batch["word"].iloc[0]) & (2**63 - 1)])
-            lengths = batch["counts"].map(len).to_numpy()
-            cuts, row = np.cumsum(lengths)[:-1], np.repeat(np.arange(len(batch)), lengths)
-            counts, contexts = np.concatenate(batch["counts"].tolist()), np.concatenate(batch["contexts"].tolist())
-            probability = seating.parent(batch["parent_customers"].to_numpy(), batch["parent_tables"].to_numpy())
-            tables = seat(counts, seating.opening()[contexts] * probability[row], seating.discounts[0], random)
+            if not len(batch):
+                continue
+            column = {name: batch.column(name) for name in batch.schema.names}
+            flat = lambda name: column[name].flatten().to_numpy(zero_copy_only=False)
+            lengths = column["counts"].value_lengths().to_numpy()
+            ends = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+            row, contexts = np.repeat(np.arange(len(batch)), lengths), flat("contexts")
+            random = np.random.default_rng([number, column["word"][0].as_py() & (2**63 - 1)])
+            probability = seating.parent(column["parent_customers"].to_numpy(), column["parent_tables"].to_numpy())
+            tables = seat(flat("counts"), seating.opening()[contexts] * probability[row], seating.discounts[0], random)
             customers = np.bincount(row, tables, len(batch)).astype(np.int64)
-            even = np.full(len(batch), (STRENGTH + seating.discounts[1] * seating.parent_tables) / (seating.words + 1))
-            parent_tables = seat(customers, even, seating.discounts[1], random)
-            batch["tables"] = np.split(tables, cuts)
-            batch["parent_customers"], batch["parent_tables"] = customers, parent_tables
-            if sampled:
-                total = np.concatenate(batch["sampled"].tolist()) + tables
-                batch["sampled"] = np.split(total, cuts)
-                batch["parents"] = [[*old, c, t] for old, c, t in zip(batch["parents"], customers, parent_tables)]
-            yield batch
+            parent_tables = seat(customers, np.full(len(batch), seating.even()), seating.discounts[1], random)
+            new = {"tables": pa.ListArray.from_arrays(ends, tables), "parent_customers": customers, "parent_tables": parent_tables}
+            if sample >= 0:
+                new["sampled"] = pa.ListArray.from_arrays(ends, flat("sampled") + tables)
+                new |= {f"customers_{sample}": customers, f"tables_{sample}": parent_tables}
+            yield pa.RecordBatch.from_pydict({name: new.get(name, values) for name, values in column.items()})
 
-    return saved(state.mapInPandas(reseat, state.schema), "seating")
+    return saved(state.mapInArrow(reseat, state.schema), "seating")
 
 
 def sizes(state: DataFrame, words: int, discounts: tuple[float, float]) -> Seating:
@@ -206,7 +212,8 @@ def fit_language_model(texts: DataFrame) -> LanguageModel:
     none = F.transform("counts", lambda n: F.lit(0).cast("long"))
     state = count_in_context(texts, contexts).select(
         "word", "contexts", "counts", one_each.alias("tables"), F.size("counts").cast("long").alias("parent_customers"),
-        F.lit(1).cast("long").alias("parent_tables"), none.alias("sampled"), F.array().cast("array<long>").alias("parents"),
+        F.lit(1).cast("long").alias("parent_tables"), none.alias("sampled"),
+        *[F.lit(0).cast("long").alias(f"{what}_{i}") for i in range(SAMPLES) for what in ("customers", "tables")],
     )
     state = saved(state, "seating")
     # Discounts by how many counts are one and two, in the contexts and in the parent.
@@ -227,13 +234,9 @@ def fit_language_model(texts: DataFrame) -> LanguageModel:
         F.arrays_zip("contexts", "counts", "sampled"),
         lambda s: (s["counts"] - discounts[0] * s["sampled"] / SAMPLES) / F.element_at(by_context, s["contexts"] + 1),
     )
-    even = [(STRENGTH + discounts[1] * s.parent_tables) / (n_words + 1) for s in samples]
-    parents = [
-        (F.col("parents")[2 * i] - discounts[1] * F.col("parents")[2 * i + 1] + even[i]) / float(STRENGTH + s.tables.sum())
-        for i, s in enumerate(samples)
-    ]
+    parents = [s.parent(F.col(f"customers_{i}"), F.col(f"tables_{i}")) for i, s in enumerate(samples)]
     words = state.select("word", F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y).alias("n"), "contexts", own.alias("own"), F.array(*parents).alias("parents"))
-    unseen = np.array([e / (STRENGTH + s.tables.sum()) for e, s in zip(even, samples)])
+    unseen = np.array([s.parent(0, 0) for s in samples])
     return LanguageModel(saved(words, "language-model"), contexts, n_tokens, n_words, np.array([s.opening() / served for s in samples]), unseen)
 
 
@@ -241,13 +244,13 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: doc_id, n_tokens, n_known, base_score (of single words), score; both are log10 probabilities."""
     spark = documents.sparkSession
     few_texts_at_once(spark)
-    frequent = model.words.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
-    lengths = frequent["own"].map(len).to_numpy(np.int64) if len(frequent) else np.zeros(0, np.int64)
-    flat = lambda name, kind: np.concatenate([*frequent[name], np.zeros(0)]).astype(kind)
+    frequent = model.words.orderBy(F.desc("n"), "word").limit(FREQUENT).orderBy("word").toArrow().combine_chunks()
+    flat = lambda name: np.asarray(frequent[name].combine_chunks().flatten()) if len(frequent) else np.zeros(0, np.int64)
+    lengths = np.asarray(pc.list_value_length(frequent["own"]), np.int64)
     table = spark.sparkContext.broadcast((
-        frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64),
-        np.repeat(np.arange(len(frequent)), lengths) * (CONTEXTS + 1) + flat("contexts", np.int64), flat("own", np.float32),
-        np.array(frequent["parents"].tolist(), np.float64).reshape(-1, SAMPLES),
+        np.asarray(frequent["word"], np.int64), np.asarray(frequent["n"], np.int64),
+        np.repeat(np.arange(len(frequent)), lengths) * (CONTEXTS + 1) + flat("contexts"), flat("own").astype(np.float32),
+        flat("parents").reshape(-1, SAMPLES),
     ))
     contexts, to_parent = model.contexts, model.to_parent
     smoothed = model.n_tokens + 0.5 * (model.n_words + 1)

@@ -9,6 +9,7 @@ worker encodes a word once and then looks it up.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -76,8 +77,10 @@ class TextEncoder:
         words = [word if word and word[-1].isalnum() else part for word, part in zip(words, parts)]
         rests = [part[len(word) :] for word, part in zip(words, parts)]
         pieces = list({*words, *rests})
+        gc.disable()  # nothing here forms cycles, and each search for them walks all that is loaded
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         codes = {piece: np.array(code.ids, self.dtype).tobytes() for piece, code in zip(pieces, encoded)}
+        gc.enable()
         return [codes[word] + codes[rest] for word, rest in zip(words, rests)]
 
 
