@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
-RAW_TABLES = ("ticket_sales", "sale_amendments", "stations")
+RAW_TABLES = ("ticket_sales", "sale_amendments", "stations", "sale_passengers")
 
 
 def tables(name: str) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from support import DATA_ROOT, assert_matches_sql, duck, tables
-from trackside.plans import amendments, incremental, model, model_sql, refunds, revenue, routes, sales, stations, trips
+from trackside.plans import amendments, incremental, model, model_sql, passengers, refunds, revenue, routes, sales, stations, trips
 from trackside.streaming import ingest
 
 REPORTS = [
@@ -18,6 +18,10 @@ REPORTS = [
     (model.build_trips_table, model_sql.BUILD_TRIPS_SQL),
     (model.quarantine_invalid_sales, model_sql.QUARANTINE_INVALID_SALES_SQL),
     (model.publish_sql_views, model_sql.PUBLISH_SQL_VIEWS_SQL),
+    (model.publish_model, model_sql.PUBLISH_MODEL_SQL),
+    (passengers.route_pair_returns, passengers.ROUTE_PAIR_RETURNS_SQL),
+    (passengers.unclaimed_refunds, passengers.UNCLAIMED_REFUNDS_SQL),
+    (sales.railcard_discount_uptake, sales.RAILCARD_DISCOUNT_UPTAKE_SQL),
     (trips.trip_counts_by_period, trips.TRIP_COUNTS_BY_PERIOD_SQL),
     (trips.trip_status_share, trips.TRIP_STATUS_SHARE_SQL),
     (trips.trip_duration_delay_stats, trips.TRIP_DURATION_DELAY_STATS_SQL),

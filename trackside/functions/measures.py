@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 
 def count_if(pred: Column) -> Column:
-    return F.sum(F.when(pred, 1).otherwise(0)).cast("bigint")
+    return F.count_if(pred)
 
 
 def rate(pred: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Joins with a checked broadcast side, and gap-free ordered surrogate keys.
+"""Gap-free ordered surrogate keys.
 
 ``number_in_order`` assigns 1..n in the order of (group columns, order
 columns) without sorting everything in one task, which is what a plain
@@ -18,21 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count of a side that is broadcast by an explicit hint.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Meant for materialised dimensions (a written table or a bounded
-    reference list), where the count is cheap.  Sides whose size is only
-    known at run time are joined plainly and left to adaptive execution,
-    which switches to a broadcast from measured shuffle sizes.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def number_in_order(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -81,6 +81,8 @@ class SnapshotTable:
         else:
             data.write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame([(version, batch, path)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:010d}")
+        # A folder of its own for each attempt: what a stopped one leaves behind holds
+        # no finished file, so it is neither read nor in the way.
+        record.coalesce(1).write.json(f"{self.root}/_commits/{version:010d}-{uuid.uuid4().hex[:12]}")
         self._head = {"version": version, "batch": batch, "path": path}
         return self._head

@@ -8,8 +8,9 @@ nothing; a differing row with the same ``Loaded_At`` marks the sale
 
 Progress is the commit log of the stored snapshot table: each commit names
 the last load day it covers.  A restart reads the latest commit and goes on
-with the next day, so the final table does not depend on where a run was
-stopped.  The merge itself is the same aggregation as the model's current
+from that day, so the final table does not depend on where a run was
+stopped.  That day is applied again, since more of it may have arrived.
+The merge itself is the same aggregation as the model's current
 record selection, applied to stored rows plus the batch.
 """
 
@@ -21,15 +22,25 @@ from pyspark.sql import functions as F
 from trackside.operators.current import KEY, LOADED, latest_records
 from trackside.operators.snapshots import SnapshotTable
 from trackside.plans.model_sql import GREATEST_CONTENT_ORDER, MODEL_SQL
-from trackside.session import new_run_dir
+from trackside.session import store_dir
 from trackside.sources.feed import SALES_SCHEMA, read_sales
 
 RAW_COLUMNS = [f.name for f in SALES_SCHEMA.fields]
 STORE_COLUMNS = [*RAW_COLUMNS, "status"]
 
 
+SECONDS_PER_DAY = 86_400
+
+
 def load_day(c: str = LOADED) -> F.Column:
-    return F.to_date(c)
+    """Days from 1970-01-01 to the UTC day of delivery, whatever the session's time zone."""
+    return F.floor(F.unix_seconds(c) / SECONDS_PER_DAY)
+
+
+def loaded_between(first: int, last: int) -> F.Column:
+    """Deliveries of these load days; compares the plain column, so the scan can skip the others."""
+    start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (first, last + 1))
+    return (F.col(LOADED) >= start) & (F.col(LOADED) < end)
 
 
 def upsert(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -64,7 +75,7 @@ def run_incremental_load(
     max_commits: int | None = None,
     days_per_commit: int = 31,
 ) -> SnapshotTable:
-    """Apply every load day of ``feed`` after the last committed one to the store at ``store_root``.
+    """Apply every load day of ``feed`` from the last committed one on to the store at ``store_root``.
 
     Pending days are applied in day order.  Upserting a run of consecutive
     day batches at once gives exactly the table that applying them one by
@@ -72,27 +83,30 @@ def run_incremental_load(
     values always share a day), so a backlog is merged up to
     ``days_per_commit`` days per snapshot; each commit records the last day
     it covers.  ``max_commits`` stops early (a planned stop); calling again
-    resumes after the last committed day.
+    resumes with the last committed day, of which more may have arrived since.
     """
     table = SnapshotTable(spark, store_root)
     head = table.latest()
     days_df = feed.select(load_day().alias("day")).distinct()
     if head is not None:
-        days_df = days_df.filter(F.col("day") > F.lit(head["batch"]).cast("date"))
+        days_df = days_df.filter(F.col("day") >= int(head["batch"]))
     # The batch plan is one small row per load day; the rows themselves stay distributed.
     days = [r["day"] for r in days_df.orderBy("day").collect()]
-    chunks = [days[i : i + days_per_commit] for i in range(0, len(days), days_per_commit)]
+    # A day that is applied again joins the first new ones, so each commit gets further.
+    again = 1 if head is not None and days and days[0] == int(head["batch"]) else 0
+    chunks = [days[i : i + days_per_commit] for i in range(again, len(days), days_per_commit)] or [[]]
+    chunks = [chunk for chunk in [days[:again] + chunks[0], *chunks[1:]] if chunk]
     for n, chunk in enumerate(chunks):
         if max_commits is not None and n >= max_commits:
             break
-        batch = feed.filter(load_day().between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        table.commit(upsert(table.read(), batch), chunk[-1].isoformat())
+        batch = feed.filter(loaded_between(chunk[0], chunk[-1]))
+        table.commit(upsert(table.read(), batch), str(chunk[-1]))
     return table
 
 
 def incremental_sales_load(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The stored sale table after loading the whole feed day by day."""
-    store_root = store_root or new_run_dir(spark, "trackside-store")
+    store_root = store_root or store_dir(spark, "trackside-store", tables_dir)
     if store_root is None:
         raise ValueError("incremental_sales_load needs a store folder or spark.checkpoint.dir")
     table = run_incremental_load(spark, read_sales(spark, tables_dir), store_root)

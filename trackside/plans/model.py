@@ -13,26 +13,30 @@ lineage:
 ``transactions``   cleaned, enriched sale fact with Route_ID and Trip_ID,
                    partitioned by Date_of_Journey
 
-Reruns overwrite the same folder.  Report queries reach the model through
-``load_model``, which builds it once per session and tables folder.
+The model of a feed is published at one fixed place.  Report queries reach it
+through ``load_model``: it reads the published tables, in later sessions too,
+and builds them anew only when the feed's files have changed.  The record that
+makes a build readable is withdrawn first and written last, so an unfinished
+build is never read, and the next run overwrites it.
 """
 
 from __future__ import annotations
 
-import os
+import json
 import threading
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from trackside.operators.current import KEY, checked_records
 from trackside.operators.enrich import TRANSACTION_COLUMNS, prepare_sales
-from trackside.operators.keys import broadcast_if_small
 from trackside.operators.rollup import TRIP_KEYS, number_routes, number_trips, station_pairs, trip_aggregates
-from trackside.session import new_run_dir
-from trackside.sources.feed import read_sales
+from trackside.session import store_dir
+from trackside.sources.feed import SALES_TABLE, read_sales, table_path
 
 QUARANTINE_COLUMNS = ["Transaction_ID", "reason", "Loaded_At", "row_count"]
 
@@ -67,7 +71,8 @@ def _materialise(df: DataFrame, path: str | None, partition_by: str | None = Non
         df = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by)
         writer = df.write.mode("overwrite").partitionBy(partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read with the known schema: a table without rows may have no file to tell it.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def _sub(out_dir: str | None, name: str) -> str | None:
@@ -94,7 +99,7 @@ def build_model(feed: DataFrame, out_dir: str | None) -> Model:
     pairs = _materialise(station_pairs(sales), _sub(out_dir, "station_pairs"))
     routes = _materialise(number_routes(pairs), _sub(out_dir, "routes"))
 
-    route_keys = broadcast_if_small(routes.select("Route_ID", "Departure_Station", "Arrival_Station"))
+    route_keys = routes.select("Route_ID", "Departure_Station", "Arrival_Station")
     sales_r = sales.join(route_keys, on=["Departure_Station", "Arrival_Station"], how="inner")
 
     rollup = _materialise(trip_aggregates(sales_r, TRIP_KEYS), _sub(out_dir, "trip_rollup"))
@@ -114,19 +119,59 @@ def build_model(feed: DataFrame, out_dir: str | None) -> Model:
     return Model(current, quarantine, routes, trips, transactions, out_dir)
 
 
+TABLES = {
+    "current": "current_sales", "quarantine": "quarantine", "routes": "routes", "trips": "trips", "transactions": "transactions",
+}
+PUBLISHED_SCHEMA = "feed string, name string, columns string"
+
+
+def feed_state(spark: SparkSession, path: str) -> str:
+    """Changes when a file of the feed is added, removed or rewritten; reads no file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    each = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return "-".join(str(x) for x in files.agg(F.count(F.lit(1)), F.sum(each)).first())
+
+
+def _publish(spark: SparkSession, out_dir: str, rows: list[tuple[str, str, str]]) -> None:
+    spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{out_dir}/published")
+
+
+def published_model(spark: SparkSession, out_dir: str, state: str) -> Model | None:
+    """The model at ``out_dir`` if it is complete and was built from the feed in this state."""
+    try:
+        rows = spark.read.schema(PUBLISHED_SCHEMA).json(f"{out_dir}/published").filter(F.col("feed") == state).collect()
+    except AnalysisException:
+        return None
+    if {row["name"] for row in rows} != set(TABLES):
+        return None
+    found = {}
+    for row in rows:
+        schema = T.StructType.fromJson(json.loads(row["columns"]))
+        found[row["name"]] = spark.read.schema(schema).parquet(f"{out_dir}/{TABLES[row['name']]}").select(*schema.names)
+    return Model(**found, location=out_dir)
+
+
 _LOCK = threading.Lock()
-_MODELS: dict[tuple[str, str], Model] = {}
+_MODELS: dict[tuple[str, str], tuple[str, Model]] = {}
 
 
 def load_model(spark: SparkSession, tables_dir: str) -> Model:
-    """The model of the feed in ``tables_dir``, built once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    """The model of the feed in ``tables_dir`` as it is now."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    state = feed_state(spark, table_path(tables_dir, SALES_TABLE))
     with _LOCK:
-        model = _MODELS.get(key)
+        known, model = _MODELS.get(key, (None, None))
+        if known == state:
+            return model
+        out_dir = store_dir(spark, "trackside-model", tables_dir)
+        model = published_model(spark, out_dir, state) if out_dir else None
         if model is None:
-            out_dir = new_run_dir(spark, "trackside-model")
+            if out_dir:
+                _publish(spark, out_dir, [])
             model = build_model(read_sales(spark, tables_dir), out_dir)
-            _MODELS[key] = model
+            if out_dir:
+                _publish(spark, out_dir, [(state, name, getattr(model, name).schema.json()) for name in TABLES])
+        _MODELS[key] = (state, model)
         return model
 
 
@@ -144,6 +189,19 @@ def build_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_model(spark, tables_dir).transactions
 
 
+PUBLISHED_SALE = [
+    "Transaction_ID", "Date_of_Purchase", "Time_of_Purchase", "Purchase_Type", "Payment_Method", "Railcard", "Ticket_Class",
+    "Ticket_Type", "Price", "Departure_Station", "Arrival_Station", "Date_of_Journey", "Departure_Time", "Arrival_Time",
+    "Actual_Arrival_Time", "Journey_Status", "Reason_for_Delay", "Delay_Minutes", "Journey_Duration_Minutes", "Peak_Category",
+    "Refund_Request", "Refunded_Amount", "Profit",
+]
+
+
+def publish_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned sale table of the published model, which is built first if the feed has changed."""
+    return load_model(spark, tables_dir).transactions.select(*PUBLISHED_SALE)
+
+
 def build_routes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The route dimension."""
     return load_model(spark, tables_dir).routes

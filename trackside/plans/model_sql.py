@@ -164,6 +164,13 @@ sale_routes AS (
 """
 
 
+PUBLISH_MODEL_COLUMNS = """Transaction_ID, Date_of_Purchase, Time_of_Purchase, Purchase_Type, Payment_Method, Railcard,
+       Ticket_Class, Ticket_Type, Price, Departure_Station, Arrival_Station, Date_of_Journey, Departure_Time, Arrival_Time,
+       Actual_Arrival_Time, Journey_Status, Reason_for_Delay, Delay_Minutes, Journey_Duration_Minutes, Peak_Category,
+       Refund_Request, Refunded_Amount, Profit"""
+PUBLISH_MODEL_SQL = MODEL_SQL + f"SELECT {PUBLISH_MODEL_COLUMNS} FROM transactions"
+
+
 def with_model(select: str) -> str:
     """A full DuckDB statement: the model prelude followed by ``select``."""
     return MODEL_SQL + select

@@ -13,7 +13,7 @@ from trackside.functions import measures as M
 from trackside.functions import rules
 from trackside.plans.model import load_model
 from trackside.plans.model_sql import band_case_sql, band_values_sql, with_model
-from trackside.plans.routes import sales_with_trip
+from trackside.plans.routes import sales_per_trip
 
 SALE_DELAY_BANDS = (0, 30, 60, 999)
 REFUND_DELAY_BANDS = (-1, 0, 15, 30, 60, 999)
@@ -187,12 +187,12 @@ def refund_driver_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit("No Issue"))
     )
     return (
-        sales_with_trip(load_model(spark, tables_dir))
+        sales_per_trip(load_model(spark, tables_dir))
         .groupBy(driver.alias("driver"))
         .agg(
-            F.count(F.lit(1)).alias("sales"),
-            M.count_if(_refunded()).alias("refunded"),
-            M.rate(_refunded()).alias("refund_rate"),
+            F.sum("sales").alias("sales"),
+            F.sum("refunded").alias("refunded"),
+            M.pct(F.sum("refunded"), F.sum("sales")).alias("refund_rate"),
         )
     )
 

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from trackside.functions import measures as M
 from trackside.functions import rules
-from trackside.operators.keys import broadcast_if_small
 from trackside.plans.model import Model, load_model
 from trackside.plans.model_sql import with_model
 
 
 def _route_names(model: Model) -> DataFrame:
-    return broadcast_if_small(model.routes.select("Route_ID", "Route_Name"))
+    return model.routes.select("Route_ID", "Route_Name")
 
 
 def trips_with_names(model: Model) -> DataFrame:
@@ -31,16 +30,19 @@ def sales_with_names(model: Model) -> DataFrame:
     return model.transactions.join(_route_names(model), on="Route_ID", how="inner")
 
 
-def sales_with_trip(model: Model) -> DataFrame:
-    """Sales with their trip's status and delay (``trip_status``, ``trip_delay``).
+def sales_per_trip(model: Model) -> DataFrame:
+    """Per trip its sales and refunded sales, with its status and delay (``trip_status``, ``trip_delay``).
 
-    Sort-merge join on Trip_ID; adaptive execution makes it a broadcast
-    when the trip table is measured small.
+    Sales are counted before the join, where most of a trip's sales still lie
+    together, so the join never moves single sales.
     """
+    counts = model.transactions.groupBy("Trip_ID").agg(
+        F.count(F.lit(1)).alias("sales"), M.count_if(F.col("Refunded_Amount") > 0).alias("refunded")
+    )
     trip = model.trips.select(
-        "Trip_ID", F.col("Journey_Status").alias("trip_status"), F.col("Delay_Minutes").alias("trip_delay")
+        "Trip_ID", "Route_ID", F.col("Journey_Status").alias("trip_status"), F.col("Delay_Minutes").alias("trip_delay")
     )
-    return model.transactions.join(trip, on="Trip_ID", how="inner")
+    return counts.join(trip, on="Trip_ID", how="inner")
 
 
 # -------------------------------------------------------------- trip grain
@@ -415,18 +417,17 @@ FROM ({_ROUTE_REVENUE_SELECT}) ORDER BY refunds DESC, Route_Name LIMIT 10"""
 def high_risk_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes with sales on late trips and refunded sales: sale-weighted delay and refund rates."""
     model = load_model(spark, tables_dir)
-    late = F.col("trip_delay") > 0
-    refunded = F.col("Refunded_Amount") > 0
+    late = F.sum(F.when(F.col("trip_delay") > 0, F.col("sales")).otherwise(0))
     return (
-        sales_with_trip(model)
+        sales_per_trip(model)
         .join(_route_names(model), on="Route_ID", how="inner")
         .groupBy("Route_Name")
         .agg(
-            F.count(F.lit(1)).alias("sales"),
-            M.count_if(late).alias("delayed_sales"),
-            M.count_if(refunded).alias("refunded_sales"),
-            M.rate(late).alias("delay_rate"),
-            M.rate(refunded).alias("refund_rate"),
+            F.sum("sales").alias("sales"),
+            late.alias("delayed_sales"),
+            F.sum("refunded").alias("refunded_sales"),
+            M.pct(late, F.sum("sales")).alias("delay_rate"),
+            M.pct(F.sum("refunded"), F.sum("sales")).alias("refund_rate"),
         )
         .filter((F.col("delayed_sales") > 0) & (F.col("refunded_sales") > 0))
     )

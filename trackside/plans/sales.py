@@ -7,7 +7,7 @@ attribute; shares are computed over the aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackside.functions import measures as M
@@ -215,3 +215,21 @@ BOOKING_LEAD_TIME_SHARE_SQL = with_model(
        CAST(count(*) AS DOUBLE) * 100 / sum(count(*)) OVER () AS share
 FROM transactions GROUP BY 1"""
 )
+
+
+def railcard_discount_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per railcard and ticket class: sales, the railcard's share of all sales, and the mean discount."""
+    counts = load_model(spark, tables_dir).transactions.groupBy("Railcard", "Ticket_Class").agg(
+        F.count(F.lit(1)).alias("sales"), F.avg(F.col("Discount").cast("double")).alias("mean_discount")
+    )
+    of_railcard = F.sum("sales").over(Window.partitionBy("Railcard"))
+    share = (of_railcard * F.lit(100.0) / F.sum("sales").over(Window.partitionBy())).alias("railcard_share")
+    return counts.select("Railcard", "Ticket_Class", "sales", share, "mean_discount")
+
+
+RAILCARD_DISCOUNT_UPTAKE_SQL = with_model(
+    """SELECT Railcard, Ticket_Class, count(*) AS sales,
+       CAST(sum(count(*)) OVER (PARTITION BY Railcard) AS DOUBLE) * 100 / sum(count(*)) OVER () AS railcard_share,
+       avg(CAST(Discount AS DOUBLE)) AS mean_discount
+FROM transactions GROUP BY Railcard, Ticket_Class"""
+)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from trackside.functions import measures as M
 from trackside.functions import rules
-from trackside.operators.keys import broadcast_if_small
 from trackside.plans.model import load_model
 from trackside.plans.model_sql import with_model
 from trackside.sources.feed import read_stations
@@ -24,7 +23,7 @@ def station_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = stations.groupBy("station_name").agg(
         F.min(F.struct("station_id", "region", "platforms", "opened_year")).alias("s")
     )
-    return broadcast_if_small(first.select("station_name", "s.*"))
+    return first.select("station_name", "s.*")
 
 
 def region_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def station_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: departing and arriving trips, departing sales, delay rate of departing trips."""
     model = load_model(spark, tables_dir)
     trips = model.trips.join(
-        broadcast_if_small(model.routes.select("Route_ID", "Departure_Station", "Arrival_Station")),
+        model.routes.select("Route_ID", "Departure_Station", "Arrival_Station"),
         on="Route_ID",
     )
     pairs = F.array(

@@ -8,6 +8,7 @@ as tests or a local run, set one when it is unset.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,20 @@ def shared_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
 
 
+def store_dir(spark: SparkSession, name: str, tables_dir: str) -> str | None:
+    """The folder that keeps ``name`` for the tables in ``tables_dir``, the same in every session.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names; None when the
+    session has none.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base is None and (own := spark.sparkContext.getCheckpointDir()):
+        base = own.rstrip("/").rpartition("/")[0]  # each session's own folder lies in the named one
+    if base is None:
+        return None
+    return f"{base.rstrip('/')}/{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str | None:
     """A fresh sub-folder of the shared folder for one run of ``name``."""
     base = shared_dir(spark)

@@ -64,6 +64,10 @@ STATION_SCHEMA = T.StructType(
 SALES_TABLE = "ticket_sales"
 AMENDMENTS_TABLE = "sale_amendments"
 STATIONS_TABLE = "stations"
+PASSENGERS_TABLE = "sale_passengers"
+PASSENGER_SCHEMA = T.StructType(
+    [T.StructField("Transaction_ID", T.StringType()), T.StructField("passenger_id", T.LongType())]
+)
 
 
 def normalise_header(name: str) -> str:
@@ -119,5 +123,9 @@ def read_amendments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, AMENDMENTS_TABLE), AMENDMENT_SCHEMA)
 
 
+def read_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, table_path(tables_dir, PASSENGERS_TABLE), PASSENGER_SCHEMA)
+
+
 def read_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, STATIONS_TABLE), STATION_SCHEMA)

@@ -39,7 +39,7 @@ from trackside.operators.enrich import prepare_sales
 from trackside.operators.rollup import trip_aggregates
 from trackside.operators.snapshots import SnapshotTable
 from trackside.plans.model_sql import MODEL_SQL
-from trackside.session import new_run_dir
+from trackside.session import store_dir
 from trackside.sources.feed import SALES_SCHEMA, SALES_TABLE, conform
 
 SALE_COLUMNS = [
@@ -75,10 +75,10 @@ def current_record_updates(stream: DataFrame) -> DataFrame:
 
 
 def purchase_hour_start(sales: DataFrame) -> F.Column:
-    """Start of the purchase hour; null when the purchase time's hour is not 00-23."""
+    """Start of the purchase hour, read as UTC; null when the purchase time's hour is not 00-23."""
     hour = rules.leading_hour("Time_of_Purchase")
     d = F.col("Date_of_Purchase")
-    start = F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), hour, F.lit(0), F.lit(0))
+    start = F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), hour, F.lit(0), F.lit(0), F.lit("UTC"))
     return F.when(hour.between(0, 23), start)
 
 
@@ -208,7 +208,7 @@ def _stream_tables(spark: SparkSession, tables_dir: str) -> SnapshotTable:
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
     with _LOCK:
         if key not in _RUNS:
-            root = new_run_dir(spark, "trackside-stream")
+            root = store_dir(spark, "trackside-stream", tables_dir)
             if root is None:
                 raise ValueError("streaming needs spark.checkpoint.dir for its checkpoint and tables")
             _RUNS[key] = run_sale_stream(spark, f"{tables_dir.rstrip('/')}/{SALES_TABLE}*.parquet", root)
