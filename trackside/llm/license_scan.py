@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from trackside.llm.license_texts import KNOWN_LICENSES
 from trackside.llm.tables import read_table
 
-#: Lines that name a holder, not terms.
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*$|^[^\p{L}\n]*all rights reserved\.?[^\p{L}\n]*$"
+#: Lines that name a holder.  Terms may also have a line that starts with "copyright notice" or "copyright holders".
+COPYRIGHT_LINE = (
+    r"(?im)^[^\p{L}\n]*(?:copyright(?!\s+(?:notice|holder|owner))|\(c\)|©)[^\n]*$"
+    r"|^[^\p{L}\n]*all rights reserved\.?[^\p{L}\n]*$"
+)
 #: Spellings of one word, and the one that stands for all.
 SPELLINGS = {
     "licence": "license", "licenced": "licensed", "sublicence": "sublicense", "organisation": "organization",

@@ -39,7 +39,7 @@ LEAST = {"assign": 6, "access": 20, "hex": 24}
 #: Reported only beside complementary parts.
 WEAK = {
     "key": ("secret", re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")),
-    "user": ("identifier", re.compile(r"""(?i:user(?:name)?|login|(?:client|account|tenant)_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.A)),
+    "user": ("identifier", re.compile(r"""(?i:user(?:name)?|login|(?:user|client|account|tenant)_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.A)),
     "endpoint": ("endpoint", re.compile(r"(?:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]+")),
 }
 KINDS = [*STRONG, *WEAK]
