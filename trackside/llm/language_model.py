@@ -43,6 +43,7 @@ SETTLING, SAMPLES = 1, 2
 STRENGTH = 1.0
 #: Entries gathered in a task before they are handed on.
 GATHERED = 300_000
+PAIRS_GATHERED = 1_000_000
 END = b""  # no word is empty
 
 
@@ -97,7 +98,7 @@ def count_in_context(texts: DataFrame, contexts: dict[int, int]) -> DataFrame:
         for batch in batches:
             word, context, _ = in_context(batch["text"].tolist(), contexts)
             held.append(pd.DataFrame({"word": word, "context": context}).value_counts(sort=False).rename("n").reset_index())
-            if sum(map(len, held)) > GATHERED:
+            if sum(map(len, held)) > PAIRS_GATHERED:
                 yield table()
                 held = []
         if held:
