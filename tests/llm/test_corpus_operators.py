@@ -149,6 +149,23 @@ def test_lexicon_finds_one_wrong_letter():
     assert [trie.match(word) for word in ("rtten", "bat", "vilness", "roton", "", "rottener")] == [(2.0, 1), None, None, None, None, None]
 
 
+def test_lexicon_finds_swapped_letters_and_keeps_exact_entries():
+    trie = LexiconTrie({"rotten": 2.0, "idiot": 1.0, "scum": 1.0, "scummy": 3.0, "crown": 0.0}, exact=frozenset({"crown"}))
+    assert [trie.match(word) for word in ("ortten", "idoit", "rottne", "crown", "scumym")] == [(2.0, 1), (1.0, 1), (2.0, 1), (0.0, 0), (3.0, 1)]
+    assert [trie.match(word) for word in ("crow", "scun", "idtoi", "ottenr")] == [None] * 4
+
+
+def test_misspelled_terms_are_found_and_ordinary_words_are_not(spark, table):
+    # Made-up insults and misspellings; no labelled document has a misspelled one.
+    terms, ordinary = ["idiot", "stupid", "worthless", "pathetic", "clown"], ["crown", "path", "stupor", "idiom"]
+    rows = [(i, f"{prose(i, 40)} {terms[i % 5] if i % 3 == 0 else ordinary[i % 4]} {prose(-i, 9)}") for i in range(240)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(240)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(table(*rows), labels)
+    score = lambda word: model.score(f"{prose(900, 40)} {word} {prose(901, 9)}")
+    assert all(score(word) >= toxicity.TOXIC_FROM for word in [*terms, "idoit", "stpuid", "wrothless", "pthetic", "clwon"])
+    assert all(score(word) < toxicity.TOXIC_FROM for word in [*ordinary, "pathology", "worthy"])
+
+
 def test_toxicity_and_quality_on_held_out_labels(spark, table):
     rows = [(i, f"{prose(i, 60)}{' you rotten wretch' * (i % 3 == 0)} {prose(-i, 9)}{' ## $$ ##' * 9 * (i % 4 == 0)}") for i in range(240)]
     documents = table(*rows)

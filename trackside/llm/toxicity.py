@@ -1,12 +1,14 @@
 """Toxicity of whole texts: a learned lexicon, found in spite of misspellings and judged in context.
 
-The lexicon comes from labelled documents: words, and stems shared by many
-words, that stand in toxic documents and hardly ever in others.  A text's words
-are matched against it with one letter wrong at most (`lexicon_trie`).  The words
+The lexicon comes from labelled documents: words that stand in toxic documents
+and hardly ever in others, and stems where several words share one.  A text's words
+are matched against it with one error at most (`lexicon_trie`).  A misspelled term
+counts like the term, so labelled documents need not show every misspelling; words
+that other documents use are no misspellings, however near a term they are.  The words
 around a match separate abuse from quotation: a match inside quotation marks is
 counted apart from one that is not, and matches close together count as a
 cluster.  A logistic regression over these sums gives the score, so how much
-misspelled, quoted or clustered terms matter follows from the labels.
+quoted or clustered terms matter follows from the labels.
 
 Learning uses a bounded sample of labelled rows (`SAMPLE_ROWS`); scoring reads
 every word of every text.
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,36 +44,40 @@ CONTEXT = 8
 TOXIC_FROM = 0.3
 WORD = re.compile(r"[^\W_]+")
 QUOTES = re.compile(r"[\"“”„«»]")
-FEATURES = ["abuse", "misspelled", "quoted", "cluster"]
+FEATURES = ["abuse", "quoted", "cluster"]
 #: Words a worker remembers before it starts anew.
 REMEMBERED_WORDS = 200_000
 
 
 @dataclass
 class ToxicityModel:
-    """Lexicon (term -> weight; a stem ends in *) and the weights of FEATURES, the constant first."""
+    """Lexicon (term -> weight; a stem ends in *) and the weights of FEATURES, the constant first.
+
+    Entries in `exact` have no misspellings; those of weight 0 are ordinary words near a term.
+    """
 
     lexicon: dict[str, float]
     weights: np.ndarray
+    exact: frozenset[str] = frozenset()
 
     def __post_init__(self):
         self._trie, self._known = None, {}
 
     def __getstate__(self):
-        return {"lexicon": self.lexicon, "weights": self.weights}
+        return {"lexicon": self.lexicon, "weights": self.weights, "exact": self.exact}
 
     def __setstate__(self, state):
         self.__init__(**state)
 
-    def _matches(self, words: set[str]) -> dict[str, tuple[float, int]]:
+    def _matches(self, words: set[str]) -> dict[str, float]:
         if self._trie is None:
-            self._trie = LexiconTrie(self.lexicon)
+            self._trie = LexiconTrie(self.lexicon, exact=self.exact)
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {}
         known, match = self._known, self._trie.match
         for word in words:
             if word not in known:
-                known[word] = match(word)
+                known[word] = (match(word) or (0.0,))[0]
         return {word: known[word] for word in words if known[word]}
 
     def features(self, text: str | None) -> list[float]:
@@ -80,20 +87,17 @@ class ToxicityModel:
         if not matches:
             return [0.0] * len(FEATURES)
         marks = [mark.start() for mark in QUOTES.finditer(lowered)]
-        plain, wrong, quoted, places = {}, {}, {}, []
+        plain, quoted, places = {}, {}, []
         for place, found in enumerate(WORD.finditer(lowered)):
             word = found[0]
             if word in matches:
-                weight, errors = matches[word]
                 if marks and self._is_quoted(lowered, marks, found.start(), found.end()):
-                    quoted[word] = weight
-                elif errors:
-                    wrong[word] = weight
+                    quoted[word] = matches[word]
                 else:
-                    plain[word] = weight
+                    plain[word] = matches[word]
                     places.append(place)
         close = sum(later - earlier <= CONTEXT for earlier, later in zip(places, places[1:]))
-        return [sum(plain.values()), sum(wrong.values()), sum(quoted.values()), math.log1p(close)]
+        return [sum(plain.values()), sum(quoted.values()), math.log1p(close)]
 
     @staticmethod
     def _is_quoted(text: str, marks: list[int], start: int, end: int) -> bool:
@@ -109,8 +113,8 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-min(max(total, -30), 30)))
 
 
-def learn_lexicon(examples: DataFrame) -> dict[str, float]:
-    """Terms of toxic documents from `examples` (text, toxic), with their log odds."""
+def learn_lexicon(examples: DataFrame) -> tuple[dict[str, float], frozenset[str]]:
+    """Terms of toxic documents from `examples` (text, toxic), with their log odds, and what must be spelled exactly."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
     stem = lambda word, n: F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*")))
     forms = F.flatten(F.transform(words, lambda word: F.array(word, *[stem(word, n) for n in STEM_LENGTHS])))
@@ -125,8 +129,42 @@ def learn_lexicon(examples: DataFrame) -> dict[str, float]:
     totals = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     odds = lambda toxic, clean: math.log((toxic + 0.5) / (totals[0] + 1)) - math.log((clean + 0.5) / (totals[1] + 1))
     found = {row.term: odds(row.toxic, row.clean) for row in terms.itertuples()}
-    stem_of = lambda term: any(f"{term[:n]}*" in found for n in STEM_LENGTHS if n < len(term.rstrip("*")))
-    return {term: weight for term, weight in found.items() if not stem_of(term)}
+    toxic = dict(zip(terms["term"], terms["toxic"].tolist()))
+    # A stem is kept for the documents that no single longer entry accounts for.
+    longer: dict[str, int] = {}
+    for term, n_toxic in toxic.items():
+        for n in STEM_LENGTHS:
+            if n < len(term.rstrip("*")):
+                longer[f"{term[:n]}*"] = max(longer.get(f"{term[:n]}*", 0), n_toxic)
+    lexicon = {
+        term: weight for term, weight in found.items()
+        if not term.endswith("*") or toxic[term] - longer.get(term, 0) >= LEAST_DOCUMENTS
+    }
+    return with_ordinary_words(examples, lexicon, toxic)
+
+
+def with_ordinary_words(
+    examples: DataFrame, lexicon: dict[str, float], toxic: dict[str, int]
+) -> tuple[dict[str, float], frozenset[str]]:
+    """Adds the words near a term that other documents use, with weight 0; also gives what must be spelled exactly.
+
+    Where many words near a term stand in a single document each, as in a family of
+    similar words, more of them are still to come: such a term has to be spelled exactly.
+    """
+    terms = list(lexicon)
+    trie = LexiconTrie({term: float(i) for i, term in enumerate(terms)})
+
+    def misspelled(text: str) -> list[str]:
+        return [word for word in set(WORD.findall(text.lower())) if (match := trie.match(word)) and match[1]]
+
+    words = examples.select("toxic", F.explode(text_function(misspelled, "array<string>")(F.col("text"))).alias("word"))
+    words = words.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    words = words.filter(F.col("toxic") < LEAST_SHARE * (F.col("toxic") + F.col("clean"))).toPandas()
+    single = Counter(
+        terms[i] for row in words.itertuples() if row.toxic + row.clean == 1 for i in {int(-i) for _, i in trie.near(row.word)}
+    )
+    exact = {term for term, n in single.items() if n > (1 - LEAST_SHARE) * toxic[term]}
+    return {**dict.fromkeys(words["word"], 0.0), **lexicon}, frozenset(exact | set(words["word"]))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -141,7 +179,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     if kinds[1] in (0, kinds[0]):
         likely = min(max(kinds[1] / max(kinds[0], 1), 1e-9), 1 - 1e-9)
         return ToxicityModel({}, np.array([math.log(likely / (1 - likely)), *[0.0] * len(FEATURES)]))
-    model = ToxicityModel(learn_lexicon(examples), np.zeros(len(FEATURES) + 1))
+    lexicon, exact = learn_lexicon(examples)
+    model = ToxicityModel(lexicon, np.zeros(len(FEATURES) + 1), exact)
     features = text_function(model.features, "array<double>")
     rows = examples.select("toxic", features(F.col("text")).alias("features")).toPandas()
     model.weights = fit_logistic(np.array(rows["features"].tolist()), rows["toxic"].to_numpy(float))
