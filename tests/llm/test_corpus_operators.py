@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 from conftest import prose
@@ -219,3 +221,19 @@ def test_licences_in_any_layout(spark, table):
     found = license_scan.find_licenses(documents, license_scan.known_licenses(spark)).collect()
     assert sorted((r.doc_id, r.license_id, tuple(r.notices)) for r in found if r.license_id or r.notices) == [(1, "MIT", ()), (2, None, ("MIT",))]
     assert len(found) == 5
+
+
+def test_whole_licence_texts_in_any_width(spark, table):
+    folder = Path(license_texts.__file__).parent / "licenses"
+    texts = {path.stem: path.read_text("utf-8") for path in folder.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    # Paragraphs that name a holder keep their lines.
+    wrap = lambda text, width: "\n\n".join(
+        part if re.search(r"(?i)copyright \(c\)|copyright \[", part) else textwrap.fill(" ".join(part.split()), width, break_on_hyphens=False, break_long_words=False)
+        for part in re.split(r"\n\s*\n", text)
+    )
+    notice = "SPDX-License-Identifier: GPL-3.0-or-later"
+    rows = [(name, form) for name, text in texts.items() for form in (text, wrap(text, 50), wrap(text, 97), text.split("END OF TERMS")[0])]
+    rows += [("GPL-3.0", notice), ("MPL-2.0", "This project is licensed under the Mozilla Public License 2.0"), (None, texts["GPL-3.0"][:9000])]
+    found = license_scan.find_licenses(table(*[(i, text) for i, (_, text) in enumerate(rows)]), license_scan.known_licenses(spark)).collect()
+    assert {row.doc_id: row.license_id for row in found} == {i: name for i, (name, _) in enumerate(rows)}

@@ -24,9 +24,13 @@ from pyspark.sql import functions as F
 from trackside.llm.license_texts import KNOWN_LICENSES
 from trackside.llm.tables import read_table
 
-#: Lines that name a holder.  Terms may also have a line that starts with "copyright notice" or "copyright holders".
+#: What follows "copyright" or "(c)" where a line of the terms, not one that names a holder, starts with it.
+_TERMS_GO_ON = (
+    r"notice|holder|owner|and\b|or\b|of\b|on\b|in\b|is\b|are\b|if\b|to\b|also\b|law|like\b|licen[sc]e|line\b|interest|permission|patent"
+    r"|resulting|treaty|statement|disclaimer|doctrine|those\b|the\s+(?:software|library|program|work)\b"
+)
 COPYRIGHT_LINE = (
-    r"(?im)^[^\p{L}\n]*(?:copyright(?!\s+(?:notice|holder|owner))|\(c\)|©)[^\n]*$"
+    rf"(?im)^[^\p{{L}}\n]*(?:copyright\b(?![^\p{{L}}\p{{N}}]*(?:{_TERMS_GO_ON}))|\(c\)(?!\s+(?:you|the|under|representations)\b)|©)[^\n]*$"
     r"|^[^\p{L}\n]*all rights reserved\.?[^\p{L}\n]*$"
 )
 #: Spellings of one word, and the one that stands for all.
