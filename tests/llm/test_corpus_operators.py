@@ -187,23 +187,34 @@ def test_language_model_probabilities_add_up(spark, table):
     documents = table(*enumerate(texts))
     model = language_model.fit_language_model(documents)
     words = {row.word: row for row in model.words.collect()}
-    for context in range(len(words) + 1):
-        own = sum(dict(zip(row.contexts, row.own)).get(context, 0) for row in words.values())
-        parents = np.array([row.parents for row in words.values()]).sum(axis=0) + model.unseen
-        if any(context in row.contexts for row in words.values()):
-            assert abs(own + (model.to_parent[:, context] * parents).mean() - 1) < 1e-9
+    pairs = model.pairs.collect()
+    parents = np.array([row.parents for row in words.values()]).sum(axis=0) + model.unseen
+    assert {row.context for row in pairs} == set(words) and len(words) == 4
+    for context, row in words.items():
+        own = sum(pair.mass for pair in pairs if pair.context == context) / (language_model.STRENGTH + row.n)
+        assert abs(own + (np.array(row.to_parent) * parents).mean() - 1) < 1e-9
     scores = {row.doc_id: row for row in language_model.score_texts(documents, model).collect()}
     assert [scores[i].n_tokens for i in range(5)] == [5, 3, 5, 1, 5] and scores[0].score == scores[4].score
     unknown = language_model.score_texts(table((1, "zz zz")), model).first()
     assert (unknown.n_tokens, unknown.n_known) == (3, 1) and unknown.score < 0
-    frequent, language_model.FREQUENT = language_model.FREQUENT, 1  # nearly all words take the join
+    frequent = language_model.FREQUENT, language_model.FREQUENT_PAIRS
+    language_model.FREQUENT = language_model.FREQUENT_PAIRS = 1  # nearly all words take the join
     try:
         joined = {row.doc_id: row.score for row in language_model.score_texts(documents, model).collect()}
     finally:
-        language_model.FREQUENT = frequent
+        language_model.FREQUENT, language_model.FREQUENT_PAIRS = frequent
     assert all(abs(joined[i] - scores[i].score) < 1e-5 for i in range(5))
 
 
+def test_every_preceding_word_is_a_context(table):
+    # Made-up pairs: each of 200 words is always followed by its own partner.
+    texts = [" ".join(f"a{(i * 7 + j) % 200} b{(i * 7 + j) % 200}" for j in range(20)) for i in range(200)]
+    model = language_model.fit_language_model(table(*enumerate(texts)))
+    usual, other = (" ".join(f"a{i} b{(i + shift) % 200}" for i in range(0, 200, 9)) for shift in (0, 50))
+    scores = {row.doc_id: row for row in language_model.score_texts(table((1, usual), (2, other)), model).collect()}
+    assert abs(scores[1].base_score - scores[2].base_score) < 1 and scores[1].score > scores[2].score + 23
+
+
 def test_host_verdicts_and_measures(spark, table):
     assert host_rules.measure("a b c\nx # a b c\n\na b c") == [11, 11, 1, 1, 9, 3]
     rows = [(i, prose(i, 80) if i % 10 else "short") for i in range(40)] + [(100 + i, "short" if i % 5 else prose(i, 80)) for i in range(40)]

@@ -1,19 +1,20 @@
 """A hierarchical Pitman-Yor language model over words, and its scores of whole texts.
 
-Each context has a restaurant in which its words sit at tables; every table is one
-customer of the shared parent restaurant, which knows all words, and its tables
-draw from all words evenly, with one more for words never seen.  A context is the
-last frequent word before a word (one of `CONTEXTS`, or none): frequent words tell
-languages and topics apart, and their number keeps the restaurants few.
-
-Gibbs sweeps seat each word's customers anew, given the sizes of all restaurants
-after the sweep before.  Given those sizes words do not depend on each other, so a
-sweep is one pass over a table with a row per word.  Probabilities are averaged over
-the sampled seatings.
-
-Scoring looks up the `FREQUENT` most frequent words in each task, from a table of
-that bounded size, and joins only the other words with the model.  So no word is
-frequent enough to overload the join.
+Each word is the context of the words that directly follow it, and each context has
+a restaurant in which its words sit at tables; the end of a text is the context of
+first words.  Every table is one customer of the shared parent restaurant, which
+knows all words, and its tables draw from all words evenly, with one more for words
+never seen.  Restaurants grow in number and size with the corpus, so they are kept as
+a table of pairs (context, word) and one of words, never as a whole in one place.
+
+Gibbs sweeps seat each pair's customers anew, given the sizes of all restaurants
+after the sweep before.  Given those sizes pairs do not depend on each other.  A pair
+seen once always has one table, so sweeps pass over the other pairs only.
+Probabilities are averaged over the sampled seatings.
+
+Scoring looks up the `FREQUENT` most frequent words and `FREQUENT_PAIRS` pairs in each
+task, from tables of that bounded size, and joins only the rest with the model.  So no
+word or pair is frequent enough to overload a join.
 
 Defined cases: a null or empty text is the end token alone; repeated documents are
 scored once per row; without training documents every word is unknown, and all
@@ -22,28 +23,22 @@ probability lies there.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.llm.tables import few_texts_at_once, fold, read_table, saved
 
-CONTEXTS = 64
 FREQUENT = 100_000
+FREQUENT_PAIRS = 300_000
 #: Sweeps that are only to settle the seating, and sweeps whose seatings are averaged.
 SETTLING, SAMPLES = 1, 2
 STRENGTH = 1.0
-#: Entries gathered in a task before they are handed on.
-GATHERED = 300_000
-PAIRS_GATHERED = 1_000_000
 END = b""  # no word is empty
 
 
@@ -57,58 +52,36 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-def in_context(texts: list[str | None], contexts: dict[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens of some texts: key, context (0 without a frequent word before), number of the text."""
+END_KEY = int(word_keys([END])[0])
+
+
+def in_context(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of some texts: key, key of the word before (the end token for first words), number of the text."""
     found = [tokens(text) for text in texts]
     of_word = {word: i for i, word in enumerate({word for words in found for word in words})}
     codes = np.fromiter((of_word[word] for words in found for word in words), np.int64)
-    keys = word_keys(list(of_word))
-    marks = np.fromiter((contexts.get(key, 0) for key in keys.tolist()), np.int64, len(keys))[codes]
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    text = np.repeat(np.arange(len(found)), lengths)
-    latest = np.maximum.accumulate(np.where(marks > 0, np.arange(len(marks)), -1))
-    before = np.concatenate(([-1], latest[:-1]))
-    starts = (np.cumsum(lengths) - lengths)[text]
-    return keys[codes], np.where(before >= starts, marks[before], 0), text
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """word (key), n."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: Counter = Counter()
-        table = lambda: pd.DataFrame({"word": word_keys(list(held)), "n": list(held.values())})
-        for batch in batches:
-            for text in batch["text"]:
-                held.update(tokens(text))
-            if len(held) > GATHERED:
-                yield table()
-                held.clear()
-        yield table()
+    word = word_keys(list(of_word))[codes]
+    # Every text ends with the end token, so that also stands before the next text.
+    context = np.concatenate((np.full(min(len(word), 1), END_KEY), word[:-1]))
+    return word, context, np.repeat(np.arange(len(found)), list(map(len, found)))
 
-    return texts.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each pair of keys."""
+    return (context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)).view(np.int64)
 
-def count_in_context(texts: DataFrame, contexts: dict[int, int]) -> DataFrame:
-    """Per word: contexts (ascending) and counts of its tokens in each."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = []
-        table = lambda: pd.concat(held).groupby(["word", "context"], as_index=False)["n"].sum()
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """context, word, n."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word, context, _ = in_context(batch["text"].tolist(), contexts)
-            held.append(pd.DataFrame({"word": word, "context": context}).value_counts(sort=False).rename("n").reset_index())
-            if sum(map(len, held)) > PAIRS_GATHERED:
-                yield table()
-                held = []
-        if held:
-            yield table()
-
-    pairs = texts.select("text").mapInPandas(count, "word long, context int, n long")
-    pairs = pairs.groupBy("word", "context").agg(F.sum("n").alias("n"))
-    return pairs.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("context", "n"))).alias("seen")).select(
-        "word", F.col("seen.context").alias("contexts"), F.col("seen.n").alias("counts")
-    )
+            word, context, _ = in_context(batch.column("text").to_pylist())
+            _, first, n = np.unique(pair_keys(context, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"context": context[first], "word": word[first], "n": n})
+
+    pairs = texts.select("text").mapInArrow(count, "context long, word long, n long")
+    return pairs.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -130,157 +103,166 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np
 
 
 @dataclass
-class Seating:
-    """Sizes of the restaurants: customers and tables by context, and those of the parent."""
+class Parent:
+    """Sizes of the parent restaurant."""
 
     words: int
-    discounts: tuple[float, float]
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: float
-
-    def opening(self) -> np.ndarray:
-        """Weight that each context gives to its parent's probabilities."""
-        return STRENGTH + self.discounts[0] * self.tables
+    discount: float
+    customers: int
+    tables: int
 
     def even(self) -> float:
         """Weight that the parent gives to each single word, seen or not."""
-        return (STRENGTH + self.discounts[1] * self.parent_tables) / (self.words + 1)
+        return (STRENGTH + self.discount * self.tables) / (self.words + 1)
 
-    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    def probability(self, customers, tables):
         """The parent's probability of words with so many customers and tables there."""
-        return (customers - self.discounts[1] * tables + self.even()) / float(STRENGTH + self.tables.sum())
+        return (customers - self.discount * tables + self.even()) / (STRENGTH + self.customers)
 
 
-def sweep(state: DataFrame, seating: Seating, number: int) -> DataFrame:
-    """Seats all customers anew; adds the seating to the sampled ones after settling."""
-    sample = number - SETTLING
+def seated(rows: DataFrame, customers: str, opening: Column, discount: float, number: int) -> DataFrame:
+    """`rows` with the column `seats`: tables taken by so many customers of each row."""
+    names = [*rows.columns, "seats"]
 
     def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            column = {name: batch.column(name) for name in batch.schema.names}
-            flat = lambda name: column[name].flatten().to_numpy(zero_copy_only=False)
-            lengths = column["counts"].value_lengths().to_numpy()
-            ends = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
-            row, contexts = np.repeat(np.arange(len(batch)), lengths), flat("contexts")
-            random = np.random.default_rng([number, column["word"][0].as_py() & (2**63 - 1)])
-            probability = seating.parent(column["parent_customers"].to_numpy(), column["parent_tables"].to_numpy())
-            tables = seat(flat("counts"), seating.opening()[contexts] * probability[row], seating.discounts[0], random)
-            customers = np.bincount(row, tables, len(batch)).astype(np.int64)
-            parent_tables = seat(customers, np.full(len(batch), seating.even()), seating.discounts[1], random)
-            new = {"tables": pa.ListArray.from_arrays(ends, tables), "parent_customers": customers, "parent_tables": parent_tables}
-            if sample >= 0:
-                new["sampled"] = pa.ListArray.from_arrays(ends, flat("sampled") + tables)
-                new |= {f"customers_{sample}": customers, f"tables_{sample}": parent_tables}
-            yield pa.RecordBatch.from_pydict({name: new.get(name, values) for name, values in column.items()})
-
-    return saved(state.mapInArrow(reseat, state.schema), "seating")
-
-
-def sizes(state: DataFrame, words: int, discounts: tuple[float, float]) -> Seating:
-    by_context = state.select(F.explode(F.arrays_zip("contexts", "counts", "tables")).alias("s")).groupBy("s.contexts")
-    rows = by_context.agg(F.sum("s.counts"), F.sum("s.tables")).collect()  # one for each context
-    customers, tables = np.zeros(CONTEXTS + 1), np.zeros(CONTEXTS + 1)
-    for context, n, taken in rows:
-        customers[context], tables[context] = n, taken
-    return Seating(words, discounts, customers, tables, state.agg(F.sum("parent_tables")).first()[0] or 0)
+            if len(batch):
+                random = np.random.default_rng([number, batch.column("word")[0].as_py() & (2**63 - 1)])
+                taken = seat(batch.column(customers).to_numpy(), batch.column("opening").to_numpy(), discount, random)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(taken, pa.int64())], names=names)
+
+    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
+    return rows.withColumn("opening", opening.cast("double")).mapInArrow(reseat, f"{schema}, seats long")
 
 
 @dataclass
 class LanguageModel:
-    """words: word, n, contexts, own (its part of the probability in each), parents (probability in each sample)."""
+    """What was learned, for any number of contexts.
+
+    pairs: context, word, n, mass (customers less discounts).
+    words: word, n (also its customers as a context), parents (probability in the parent) and
+    to_parent (weight of the parent's probabilities in its own restaurant), both for each sample.
+    """
 
+    pairs: DataFrame
     words: DataFrame
-    contexts: dict[int, int]
     n_tokens: int
     n_words: int
-    #: By sample and context: the weight of the parent's probability; by sample: that of an unseen word.
-    to_parent: np.ndarray
-    unseen: np.ndarray
+    #: By sample: the parent's probability of an unseen word.
+    unseen: list[float]
 
 
 def fit_language_model(texts: DataFrame) -> LanguageModel:
     """Learns from the column `text`."""
     few_texts_at_once(texts.sparkSession)
-    counts = saved(count_words(texts), "word-counts")
-    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    most = counts.orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()
-    contexts = {row.word: i for i, row in enumerate(most, 1)}
-
-    one_each = F.transform("counts", lambda n: F.lit(1).cast("long"))
-    none = F.transform("counts", lambda n: F.lit(0).cast("long"))
-    state = count_in_context(texts, contexts).select(
-        "word", "contexts", "counts", one_each.alias("tables"), F.size("counts").cast("long").alias("parent_customers"),
-        F.lit(1).cast("long").alias("parent_tables"), none.alias("sampled"),
-        *[F.lit(0).cast("long").alias(f"{what}_{i}") for i in range(SAMPLES) for what in ("customers", "tables")],
-    )
-    state = saved(state, "seating")
+    pairs = saved(count_pairs(texts), "pair-counts")
+    once = F.count_if(F.col("n") == 1)
+    before = pairs.groupBy("word").agg(F.sum("n").alias("n"), once.alias("once_before"), F.count(F.lit(1)).alias("customers"))
+    # Each word is followed by another or the end, and the end by first words: all words are contexts.
+    after = pairs.groupBy(F.col("context").alias("word")).agg(once.alias("once_after"), F.count(F.lit(1)).alias("tables"))
+    words = saved(before.join(after, "word").withColumn("seats", F.lit(1).cast("long")), "words")
+    n_tokens, n_words, customers, a, b = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum("customers"), F.lit(0)),
+        F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2),
+    ).first()
     # Discounts by how many counts are one and two, in the contexts and in the parent.
-    ones = lambda n: F.sum(F.size(F.filter("counts", lambda c: c == n)))
-    a, b, c, d = state.agg(ones(1), ones(2), F.count_if(F.size("counts") == 1), F.count_if(F.size("counts") == 2)).first()
-    discount = lambda one, two: min(max((one or 0) / max((one or 0) + 2 * (two or 0), 1), 0.1), 0.95)
-    discounts = (discount(a, b), discount(c, d))
+    discount = lambda one, two: min(max(one / max(one + 2 * two, 1), 0.1), 0.95)
+    own_discount = discount(*pairs.agg(once, F.count_if(F.col("n") == 2)).first())
+    parent = Parent(n_words, discount(a, b), customers, n_words)
 
-    samples, seating = [], sizes(state, n_words, discounts)
+    many = pairs.filter("n > 1").withColumn("sampled", F.lit(0).cast("long"))
+    samples, unseen = [], []
     for number in range(SETTLING + SAMPLES):
-        state = sweep(state, seating, number)
-        seating = sizes(state, n_words, discounts)
+        of_context = words.select(F.col("word").alias("context"), (STRENGTH + own_discount * F.col("tables")).alias("weight"))
+        of_word = words.select("word", parent.probability(F.col("customers"), F.col("seats")).alias("chance"))
+        rows = many.select("context", "word", "n", "sampled").join(of_context, "context").join(of_word, "word")
+        many = saved(seated(rows.select("context", "word", "n", "sampled", "weight", "chance"), "n", F.col("weight") * F.col("chance"), own_discount, number).select(
+            "context", "word", "n", (F.col("sampled") + (F.col("seats") if number >= SETTLING else F.lit(0))).alias("sampled"), "seats"
+        ), "seating")
+        as_context = many.groupBy(F.col("context").alias("word")).agg(F.sum("seats").alias("more_after"))
+        as_word = many.groupBy("word").agg(F.sum("seats").alias("more_before"))
+        total = lambda once, more: (F.col(once) + F.coalesce(more, F.lit(0))).cast("long")
+        sized = words.join(as_context, "word", "left").join(as_word, "word", "left").select(
+            "word", "n", "once_before", "once_after", total("once_before", "more_before").alias("customers"),
+            total("once_after", "more_after").alias("tables"), *[name for sample in samples for name in sample],
+        )
+        words = saved(seated(sized, "customers", F.lit(parent.even()), parent.discount, number), "words")
+        parent = Parent(n_words, parent.discount, *words.agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in ("customers", "seats")]).first())
         if number >= SETTLING:
-            samples.append(seating)
-    served = STRENGTH + seating.customers
-    by_context = F.array(*[F.lit(float(n)) for n in served])
-    own = F.transform(
-        F.arrays_zip("contexts", "counts", "sampled"),
-        lambda s: (s["counts"] - discounts[0] * s["sampled"] / SAMPLES) / F.element_at(by_context, s["contexts"] + 1),
+            samples.append((f"parent_{number}", f"to_parent_{number}"))
+            words = words.withColumn(samples[-1][0], parent.probability(F.col("customers"), F.col("seats"))).withColumn(
+                samples[-1][1], (STRENGTH + own_discount * F.col("tables")) / (STRENGTH + F.col("n"))
+            )
+            unseen.append(parent.probability(0, 0))
+    mass = lambda tables: (F.col("n") - own_discount * tables).alias("mass")
+    learned = many.select("context", "word", "n", mass(F.col("sampled") / SAMPLES)).unionByName(
+        pairs.filter("n = 1").select("context", "word", "n", mass(F.lit(1.0)))
     )
-    parents = [s.parent(F.col(f"customers_{i}"), F.col(f"tables_{i}")) for i, s in enumerate(samples)]
-    words = state.select("word", F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y).alias("n"), "contexts", own.alias("own"), F.array(*parents).alias("parents"))
-    unseen = np.array([s.parent(0, 0) for s in samples])
-    return LanguageModel(saved(words, "language-model"), contexts, n_tokens, n_words, np.array([s.opening() / served for s in samples]), unseen)
+    parents, to_parent = (F.array(*[sample[i] for sample in samples]) for i in (0, 1))
+    words = words.select("word", "n", parents.alias("parents"), to_parent.alias("to_parent"))
+    return LanguageModel(learned, saved(words, "language-model"), n_tokens, n_words, unseen)
+
+
+def _at(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key stands in the sorted keys, and whether it does."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _with_entry(rows: DataFrame, key: str, words: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Adds the model's entry for the word in column `key` as a struct `its_<key>`; frequent words are not shuffled."""
+    entry = F.struct("n", "parents", "to_parent")
+    near = frequent.select(F.col("word").alias("near_key"), entry.alias("near"))
+    far = words.select(F.col("word").alias("far_key"), entry.alias("far"))
+    rows = rows.join(F.broadcast(near), F.col(key) == F.col("near_key"), "left")
+    # Rows that have their entry are spread evenly.
+    rows = rows.withColumn("sought", F.when(F.col("near").isNull() & F.col(key).isNotNull(), F.col(key)).otherwise(F.xxhash64("doc_id", "text_hash", "word", "context")))
+    rows = rows.join(far, F.col("sought") == F.col("far_key"), "left")
+    found = F.coalesce("near", F.when(F.col("sought") == F.col(key), F.col("far")))
+    return rows.withColumn(f"its_{key}", found).drop("near_key", "near", "far_key", "far", "sought")
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: doc_id, n_tokens, n_known, base_score (of single words), score; both are log10 probabilities."""
     spark = documents.sparkSession
     few_texts_at_once(spark)
-    frequent = model.words.orderBy(F.desc("n"), "word").limit(FREQUENT).orderBy("word").toArrow().combine_chunks()
-    flat = lambda name: np.asarray(frequent[name].combine_chunks().flatten()) if len(frequent) else np.zeros(0, np.int64)
-    lengths = np.asarray(pc.list_value_length(frequent["own"]), np.int64)
-    table = spark.sparkContext.broadcast((
-        np.asarray(frequent["word"], np.int64), np.asarray(frequent["n"], np.int64),
-        np.repeat(np.arange(len(frequent)), lengths) * (CONTEXTS + 1) + flat("contexts"), flat("own").astype(np.float32),
-        flat("parents").reshape(-1, SAMPLES),
+    frequent = saved(model.words.orderBy(F.desc("n"), "word").limit(FREQUENT), "frequent-words")
+    listed = frequent.toArrow().sort_by("word").combine_chunks()
+    whole = lambda table, name: table[name].combine_chunks()
+    samples = lambda name: np.asarray(whole(listed, name).flatten(), float).reshape(-1, SAMPLES)
+    # Written before it is collected, so that executors and not the driver sort the pairs.
+    top = model.pairs.filter("n > 1").orderBy(F.desc("n"), "context", "word").limit(FREQUENT_PAIRS).select("context", "word", "mass")
+    top = saved(top, "frequent-pairs").toArrow()
+    keys = pair_keys(*[np.asarray(whole(top, name), np.int64) for name in ("context", "word")])
+    order = np.argsort(keys)
+    shared = spark.sparkContext.broadcast((
+        np.asarray(whole(listed, "word"), np.int64), np.asarray(whole(listed, "n"), np.int64), samples("parents"), samples("to_parent"),
+        keys[order], np.asarray(whole(top, "mass"), float)[order],
     ))
-    contexts, to_parent = model.contexts, model.to_parent
     smoothed = model.n_tokens + 0.5 * (model.n_words + 1)
 
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, counts, pairs, own, parents = table.value
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, counts, parents, to_parent, pairs, mass = shared.value
         for batch in batches:
-            word, context, text = in_context(batch["text"].tolist(), contexts)
-            at = np.searchsorted(words, word)
-            at[at == len(words)] = 0
-            known = words[at] == word if len(words) else np.zeros(len(word), bool)
-            i, u, of = at[known], context[known], text[known]
-            pair = np.searchsorted(pairs, i * (CONTEXTS + 1) + u)
-            pair[pair == len(pairs)] = 0
-            mine = np.where(pairs[pair] == i * (CONTEXTS + 1) + u, own[pair], 0) if len(pairs) else np.zeros(len(i))
-            probability = mine + (parents[i] * to_parent[:, u].T).mean(axis=1)
-            total = lambda values, rows=of: np.bincount(rows, values, len(batch))
+            word, context, text = in_context(batch.column("text").to_pylist())
+            (i, has_word), (u, has_context), (pair, has_pair) = _at(words, word), _at(words, context), _at(pairs, pair_keys(context, word))
+            known = has_word & has_context & has_pair
+            i, u, pair, of = i[known], u[known], pair[known], text[known]
+            probability = mass[pair] / (STRENGTH + counts[u]) + (parents[i] * to_parent[u]).mean(axis=1)
+            total = lambda values: np.bincount(of, values, len(batch)).astype(float)
             rest = np.flatnonzero(~known)
-            cuts = np.searchsorted(text[rest], np.arange(1, len(batch)))
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_tokens": np.bincount(text, minlength=len(batch)),
-                "n_known": total(None), "base": total(np.log10((counts[i] + 0.5) / smoothed)), "score": total(np.log10(probability)),
-                "words": np.split(word[rest], cuts), "contexts": np.split(context[rest], cuts),
+            ends = np.searchsorted(text[rest], np.arange(len(batch) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "n_tokens": np.bincount(text, minlength=len(batch)),
+                "n_known": np.bincount(of, minlength=len(batch)), "base": total(np.log10((counts[i] + 0.5) / smoothed)), "score": total(np.log10(probability)),
+                "words": pa.ListArray.from_arrays(ends, word[rest]), "contexts": pa.ListArray.from_arrays(ends, context[rest]),
             })
 
-    texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    found = texts.mapInPandas(
+    found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         look_up,
-        "doc_id string, text_hash long, n_tokens long, n_known long, base double, score double, words array<long>, contexts array<int>",
+        "doc_id long, text_hash long, n_tokens long, n_known long, base double, score double, words array<long>, contexts array<long>",
     )
     # One row for each word that is left, or one without; the first carries the text's sums.
     rows = found.select("*", F.posexplode_outer(F.arrays_zip("words", "contexts")).alias("place", "left"))
@@ -288,27 +270,29 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     sums = ["n_tokens", "n_known", "base", "score"]
     rows = rows.select(
         "doc_id", "text_hash", first.alias("first"), *[F.when(first, F.col(name)).alias(name) for name in sums],
-        F.col("left.contexts").alias("context"), F.coalesce("left.words", F.xxhash64("doc_id", "text_hash")).alias("word"),
+        F.col("left.words").alias("word"), F.col("left.contexts").alias("context"),
     )
-    words = model.words.select("word", F.col("n").alias("seen"), F.col("contexts").alias("its_contexts"), "own", "parents")
-    joined = rows.join(words, "word", "left")
-
-    place = F.array_position("its_contexts", F.col("context"))
-    own = F.when(place > 0, F.element_at("own", F.nullif(place, F.lit(0)).cast("int"))).otherwise(0.0)
+    pairs = model.pairs.select(F.col("context").alias("pair_context"), F.col("word").alias("pair_word"), "mass")
+    rows = rows.join(pairs, (F.col("context") == F.col("pair_context")) & (F.col("word") == F.col("pair_word")), "left").drop("pair_context", "pair_word")
+    for key in ("word", "context"):
+        rows = _with_entry(rows, key, model.words, frequent)
+
+    seen = F.coalesce("its_word.n", F.lit(0))
+    own = F.coalesce(F.col("mass") / (STRENGTH + F.col("its_context.n")), F.lit(0.0))
+    # A context never seen leaves all to the parent.
     through = sum(
-        F.element_at(F.array(*[F.lit(float(x)) for x in weights]), F.col("context") + 1) * F.coalesce(F.col("parents")[i], F.lit(float(unseen)))
-        for i, (weights, unseen) in enumerate(zip(to_parent, model.unseen))
+        F.coalesce(F.col("its_context.to_parent")[i], F.lit(1.0)) * F.coalesce(F.col("its_word.parents")[i], F.lit(float(unseen)))
+        for i, unseen in enumerate(model.unseen)
     ) / SAMPLES
-    is_word = F.col("context").isNotNull()
-    add = lambda name, value: F.sum(F.coalesce(name, F.lit(0)) + F.when(is_word, value).otherwise(0)).alias(name)
-    per_text = joined.groupBy("doc_id", "text_hash").agg(
-        F.count_if("first").alias("rows"), F.sum("n_tokens").alias("n_tokens"), add("n_known", F.col("seen").isNotNull().cast("long")),
-        add("base", F.log10((F.coalesce("seen", F.lit(0)) + 0.5) / smoothed)), add("score", F.log10(F.coalesce(own, F.lit(0.0)) + through)),
+    add = lambda name, value: F.sum(F.coalesce(name, F.lit(0)) + F.when(F.col("word").isNotNull(), value).otherwise(0)).alias(name)
+    per_text = rows.groupBy("doc_id", "text_hash").agg(
+        F.count_if("first").alias("rows"), F.sum("n_tokens").alias("n_tokens"), add("n_known", (seen > 0).cast("long")),
+        add("base", F.log10((seen + 0.5) / smoothed)), add("score", F.log10(own + through)),
     )
     # Equal rows have been summed together.
     each = lambda name: (F.col(name) / F.col("rows")).alias(name)
     return per_text.select(
-        F.col("doc_id").cast("long").alias("doc_id"), each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),
+        "doc_id", each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),
         each("base").alias("base_score"), each("score"), F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int"))).alias("row"),
     ).drop("row")
 
