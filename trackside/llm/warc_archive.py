@@ -38,6 +38,8 @@ from trackside.llm.tables import few_texts_at_once, read_table, saved
 from trackside.session import new_run_dir
 
 LEAST_SHARED = 1000
+#: Level of gzip; higher ones take twice the time to save three percent.
+COMPRESSION = 3
 #: An archive is closed once it has this many bytes.
 ARCHIVE_BYTES = 2**30
 #: Bytes that one read takes at most, and unselected bytes between two records that it passes over.
@@ -64,7 +66,7 @@ def pack_record(page_id: str | None, url: str | None, payload: bytes, digest: st
         "Content-Length": len(block),
     }
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return gzip.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n", mtime=0)
+    return gzip.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n", COMPRESSION, mtime=0)
 
 
 def unpack_record(packed: bytes) -> tuple:
@@ -156,7 +158,9 @@ def read_archives(index: DataFrame, folder: str, payloads: bool = True) -> DataF
                 yield pd.DataFrame(rows, columns=names)
 
     names = [column.split()[0] for column in RECORD.split(", ")]
-    return _reads(index).mapInPandas(read, RECORD)
+    # A range is a short row but a long read, so the ranges are dealt out by number, not by size.
+    ranges = _reads(index).repartition(4 * index.sparkSession.sparkContext.defaultParallelism, "archive", "start")
+    return ranges.mapInPandas(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
