@@ -21,7 +21,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -52,19 +52,24 @@ def winning_amendments(current: DataFrame, amendments: DataFrame) -> DataFrame:
     )
 
 
-def apply_amendments(current: DataFrame, amendments: DataFrame) -> DataFrame:
-    """Current records with corrected fields, ``amended_fields`` and ``last_amended_at``."""
-    winners = winning_amendments(current, amendments)
-    per_sale = winners.groupBy(KEY).agg(
+def corrections_by_sale(current: DataFrame, amendments: DataFrame) -> DataFrame:
+    """One row per corrected sale: each field's winning correction, null where it has none."""
+    return winning_amendments(current, amendments).groupBy(KEY).agg(
         *[F.max(F.when(F.col("Field") == f, F.col("win"))).alias(f"_w_{f}") for f in AMENDABLE_FIELDS],
         F.count(F.lit(1)).cast("int").alias("amended_fields"),
         F.max("win.Amended_At").alias("last_amended_at"),
     )
-    merged = current.join(per_sale, on=KEY, how="left")
-    fixed = [
-        F.when(F.col(f"_w_{f}").isNotNull(), F.col(f"_w_{f}.New_Value")).otherwise(F.col(f)).alias(f)
-        for f in AMENDABLE_FIELDS
-    ]
+
+
+def corrected_field(field: str) -> Column:
+    """The field's corrected value (null is one, too), else the sale's own."""
+    return F.when(F.col(f"_w_{field}").isNotNull(), F.col(f"_w_{field}.New_Value")).otherwise(F.col(field))
+
+
+def apply_amendments(current: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Current records with corrected fields, ``amended_fields`` and ``last_amended_at``."""
+    merged = current.join(corrections_by_sale(current, amendments), on=KEY, how="left")
+    fixed = [corrected_field(f).alias(f) for f in AMENDABLE_FIELDS]
     others = [c for c in current.columns if c not in AMENDABLE_FIELDS]
     return merged.select(
         *others,
