@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 from conftest import prose
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trackside.llm import (
@@ -30,7 +31,7 @@ from trackside.llm import (
 from trackside.llm.lexicon_trie import LexiconTrie
 
 VOCABULARIES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json")]
-ODD_TEXTS = [None, "", " ", "a   b\n  c's  ", "\n\n a \n b", "É ẞ ΑΣ, x.,  z!?  \n ", prose(1, 9000)]
+ODD_TEXTS = [None, "", " ", "a   b\n  c's  ", "one  <|endoftext|>two <|endoftext|>", "<|endoftext|", "\n\n a \n b", "É ẞ ΑΣ, x.,  z!?  \n ", prose(1, 9000)]
 
 
 def test_passages_of_items(spark, table):
@@ -100,6 +101,20 @@ def test_one_of_each_group_stays(table):
     assert near_duplicates.drop_near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_different_texts_without_own_ids_stay(spark):
+    first, second, third = (prose(seed, 200) for seed in (11, 12, 13))
+    rows = [(None, first, 1), (None, second, 2), (None, third, 3), (7, second, 4), (7, third + " x", 5), (7, prose(14, 200), 6), (7, prose(14, 200), 6)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, kept_id int").withColumns({"id": F.lit(1), "key": F.lit(1), "print": F.lit(1), "repeated": F.lit(True)})
+    kept = near_duplicates.drop_near_duplicates(documents)
+    assert sorted(row.kept_id for row in kept.collect()) == [1, 4, 5, 6] and kept.columns == documents.columns
+
+
+def test_hosts_of_one_document_each(table):
+    documents = table((1, prose(1, 80)), (2, "short"), (3, prose(3, 80)))
+    judged = host_rules.judge_documents(documents, documents["doc_id"]).collect()
+    assert {row.doc_id: row.kept for row in judged} == {1: True, 2: False, 3: True}
+
+
 def test_token_files_round_trip(spark, table):
     documents = table(*enumerate(ODD_TEXTS), (None, "no id"))
     files = token_store.write_token_files(documents, VOCABULARIES[0], file_ids=5)

@@ -11,7 +11,7 @@ spread), and a host is rejected if its shrunk rate is above `HOST_LIMIT`.
 
 Defined cases: a null or blank text has no words and fails; documents without a
 source count as one host; repeated documents are judged row by row; with fewer
-than two hosts, or hosts of equal rates, the prior weighs `LEAST_PRIOR` documents.
+than two hosts, hosts of equal rates or of one document each, the prior weighs `LEAST_PRIOR` documents.
 """
 
 from __future__ import annotations
@@ -68,7 +68,8 @@ def host_verdicts(judged: DataFrame) -> DataFrame:
     )
     # A rate varies by chance as well; the rest is how much the hosts differ.
     chance = F.col("mean") * (1 - F.col("mean"))
-    differ = (F.col("spread") - chance * F.col("noise")) / (1 - F.col("noise"))
+    # Hosts of one document each show nothing of it.
+    differ = F.try_divide(F.col("spread") - chance * F.col("noise"), 1 - F.col("noise"))
     size = F.when(differ > 0, chance / differ - 1)
     prior = all_hosts.select("mean", F.greatest(F.coalesce(size, F.lit(LEAST_PRIOR)), F.lit(LEAST_PRIOR)).alias("size")).first()
     mean, size = (prior["mean"] or 0.0), prior["size"]

@@ -112,34 +112,41 @@ def fingerprint_links(prints: DataFrame, direct_bucket: int = DIRECT_BUCKET) ->
     return direct.unionByName(through).distinct()
 
 
+def smallest_linked(prints: DataFrame, direct_bucket: int = DIRECT_BUCKET) -> DataFrame:
+    """For each distinct fingerprint of `prints` (print, key): print, smallest (the least key in its component)."""
+    distinct = prints.groupBy("print").agg(F.min("key").alias("first_key"))
+    roots = component_roots(fingerprint_links(distinct.select("print"), direct_bucket))
+    placed = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left")
+    placed = placed.select("print", "first_key", F.coalesce("root", "print").alias("root"))
+    return placed.join(placed.groupBy("root").agg(F.min("first_key").alias("smallest")), "root").select("print", "smallest")
+
+
 def near_duplicate_components(
     documents: DataFrame, size: int = SHINGLE_WORDS, direct_bucket: int = DIRECT_BUCKET
 ) -> DataFrame:
     """Per document: doc_id, print (its fingerprint, signed), component_id."""
     prints = saved(documents.select("doc_id", simhash(F.col("text"), size).alias("print")), "fingerprints")
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    roots = component_roots(fingerprint_links(distinct.select("print"), direct_bucket))
-    placed = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left")
-    placed = placed.select("print", "first_id", F.coalesce("root", "print").alias("root"))
-    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(smallest, "root").select("print", "component_id")
-    return prints.join(named, "print").select("doc_id", "print", "component_id")
+    named = smallest_linked(prints.select("print", F.col("doc_id").alias("key")), direct_bucket)
+    return prints.join(named, "print").select("doc_id", "print", F.col("smallest").alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each component, the one with the smallest id, with all its columns.
 
-    Documents without an id come last; of rows that share the id to keep, one stays.
+    Documents without an id come last.  Of different texts that share the id, the one
+    with the smaller hash counts as smaller; of equal rows to keep, one stays.
     """
-    last = F.lit(2**63 - 1)
-    numbered = documents.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), "text")
-    components = near_duplicate_components(numbered)
-    kept = components.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id"))
-    kept = saved(kept.agg((F.count(F.lit(1)) > 1).alias("repeated")), "kept-documents")
-    own_id = F.coalesce(documents["doc_id"].cast("long"), last)
-    once = documents.join(kept.filter("not repeated"), own_id == F.col("kept_id"), "left_semi")
-    again = documents.join(kept.filter("repeated"), own_id == F.col("kept_id"), "left_semi")
-    return once.unionByName(again.dropDuplicates(["doc_id"]))
+    order = [F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("text")]
+    prints = saved(documents.select(F.struct(*order).alias("key"), simhash(F.col("text")).alias("print")), "fingerprints")
+    chosen = smallest_linked(prints).select(F.col("smallest").alias("key")).distinct()
+    kept = prints.join(chosen, "key").groupBy("key").agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    # The documents may have columns of any name, so each side's are named through its own table.
+    kept = saved(kept.select("key.id", "key.text", "repeated"), "kept-documents")
+    own_id = F.coalesce(documents["doc_id"].cast("long"), F.lit(2**63 - 1))
+    same = (own_id == kept["id"]) & (F.xxhash64(documents["text"]) == kept["text"])
+    once = documents.join(kept, same & ~kept["repeated"], "left_semi")
+    again = documents.join(kept, same & kept["repeated"], "left_semi")
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ class TextEncoder:
     def __init__(self, vocabulary_path: str, end_id: int, dtype: str = "<u4"):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
         self.tokenizer = Tokenizer.from_file(vocabulary_path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        #: Names that stand for one id wherever they occur in a text.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = dtype
         self.end = np.array([end_id], dtype).tobytes()
         #: The ids of words with the space before them; what is in use moves from older to recent.
@@ -46,7 +47,13 @@ class TextEncoder:
         """The ids of each text, then the end id; a null text counts as empty."""
         texts = iter(texts)
         while block := list(islice(texts, TEXTS_AT_ONCE)):
-            yield from self._encode_block(block)
+            # A text with such a name is cut there first, so it is encoded as a whole.
+            whole = {i: self._whole(text) for i, text in enumerate(block) if text and any(name in text for name in self.special)}
+            for i, ids in enumerate(self._encode_block([None if i in whole else text for i, text in enumerate(block)])):
+                yield whole.get(i, ids)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes() + self.end
 
     def _encode_block(self, texts: list[str | None]) -> Iterator[bytes]:
         heads, tails = [], []

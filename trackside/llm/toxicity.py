@@ -25,6 +25,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,8 +106,8 @@ class ToxicityModel:
         upto = int(np.searchsorted(marks, start))
         if upto % 2 == 0 or upto == len(marks):
             return False
-        around = text[marks[upto - 1] : start], text[end : marks[upto]]
-        return all(len(side) < 2000 and len(WORD.findall(side)) <= CONTEXT for side in around)
+        around = (marks[upto - 1], start), (end, marks[upto])
+        return all(len(list(islice(WORD.finditer(text, *side), CONTEXT + 1))) <= CONTEXT for side in around)
 
     def score(self, text: str | None) -> float:
         total = self.weights[0] + float(np.dot(self.weights[1:], self.features(text)))
