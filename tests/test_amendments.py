@@ -9,9 +9,10 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from support import tables
+from trackside.operators.stored import overwrite_parts, read_stored, store_changes
 from trackside.plans import amendments
 from trackside.sources.feed import SALES_SCHEMA
 
@@ -24,7 +25,7 @@ def day(n: int) -> dt.datetime:
 
 
 def sale(name: str, loaded: int) -> dict:
-    return {"Transaction_ID": name, "Loaded_At": day(loaded), "Journey_Status": "Delayed", "Reason_for_Delay": "Weather", "Refund_Request": "No"}
+    return {"Transaction_ID": name, "Date_of_Purchase": f"2024-0{ord(name) - 64}-01", "Loaded_At": day(loaded), "Journey_Status": "Delayed", "Reason_for_Delay": "Weather", "Refund_Request": "No"}
 
 
 SALES = [sale("A", 1), sale("B", 5), sale("C", 1)]
@@ -68,7 +69,7 @@ def files(folder: Path) -> dict[str, int]:
 
 def test_latest_amendment_of_each_field_wins(spark, apply, tmp_path):
     assert apply(SALES, CHANGES) == CORRECTED
-    rejected = spark.read.parquet(str(tmp_path / "rejected_amendments"))
+    rejected = read_stored(spark, str(tmp_path / "rejected_amendments"), spark.createDataFrame([], AMENDMENTS_SCHEMA).schema)
     assert [row.amendment_id for row in rejected.collect()] == [5]
 
 
@@ -79,30 +80,30 @@ def test_rerun_writes_nothing(apply, tmp_path):
     assert files(tmp_path) == before
 
 
-def test_later_amendments_add_only_changed_sales(spark, apply, tmp_path):
+def test_later_amendments_write_only_months_of_changed_sales(apply, tmp_path):
     apply(SALES, CHANGES)
+    before = files(tmp_path / "sales")
     again = apply(SALES, [*CHANGES, (6, "C", day(6), "Refund_Request", "Yes", "desk")])
     assert again == CORRECTED - {("C", "Delayed", "Weather", "No", 0, None)} | {("C", "Delayed", "Weather", "Yes", 1, day(6))}
-    added = spark.read.parquet(str(tmp_path / "sales")).filter(F.col("version") == 1)
-    assert [row.Transaction_ID for row in added.collect()] == ["C"]
+    assert {Path(path).parent.name for path in files(tmp_path / "sales").keys() ^ before.keys()} == {"part=in-2024-03"}
 
 
 def test_sale_without_id_and_sale_that_left_the_feed(apply):
     apply(SALES, CHANGES)
-    nameless = sale("A", 1) | {"Transaction_ID": None}
+    nameless = sale("D", 1) | {"Transaction_ID": None}
     expected = {(None, "Delayed", "Weather", "No", 0, None), *(row for row in CORRECTED if row[0] != "C")}
     assert apply([*SALES[:2], nameless], CHANGES) == expected
     assert apply([*SALES[:2], nameless], CHANGES) == expected
 
 
-def test_stopped_first_write_is_completed(spark, apply, tmp_path):
+def test_half_written_table_is_completed(spark, apply, tmp_path):
     apply(SALES, CHANGES)
-    whole = spark.read.parquet(str(tmp_path / "sales")).drop("version")
-    other = tmp_path / "stopped"
-    whole.filter("Transaction_ID = 'A'").write.parquet(str(other / "version=0"))
-    amendments.upsert_rows(whole, str(other), ["Transaction_ID"])
-    stored = amendments.stored_rows(spark, str(other), whole.schema, ["Transaction_ID"])
-    assert sorted(row.Transaction_ID for row in stored.collect()) == ["A", "B", "C"]
+    schema = StructType([StructField("Transaction_ID", StringType())])
+    stored = read_stored(spark, str(tmp_path / "sales"), schema)
+    other = str(tmp_path / "stopped")
+    overwrite_parts(stored.filter("Transaction_ID = 'A'"), other, ["in-2024-01", "in-2024-02"])
+    assert store_changes(stored, other) == ["in-2024-02", "in-2024-03"]
+    assert sorted(row.Transaction_ID for row in read_stored(spark, other, schema).collect()) == ["A", "B", "C"]
 
 
 def test_repeated_call_on_tables_gives_the_same_rows(spark, tmp_path):

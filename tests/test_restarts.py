@@ -94,10 +94,10 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch, landing):
 def test_incremental_load_restart_gives_one_run_result(spark, scratch, landing):
     feed = spark.read.parquet(str(landing))
     stopped = str(scratch / "store_stopped")
-    incremental.run_incremental_load(spark, feed, stopped, max_commits=2, days_per_commit=20)
-    resumed = incremental.run_incremental_load(spark, feed, stopped, days_per_commit=20).read()
-    daily = incremental.run_incremental_load(spark, feed, str(scratch / "store_daily"), days_per_commit=1).read()
-    assert_same_rows(resumed.collect(), daily.collect())
+    incremental.run_incremental_load(spark, feed, stopped, max_commits=2, days_per_commit=60)
+    resumed = incremental.run_incremental_load(spark, feed, stopped, days_per_commit=60)
+    monthly = incremental.run_incremental_load(spark, feed, str(scratch / "store_monthly"))
+    assert_same_rows(resumed.collect(), monthly.collect())
     con = _duck_over(landing)
     assert_matches_sql(resumed.select(*incremental.STORE_COLUMNS), con, incremental.INCREMENTAL_SALES_LOAD_SQL)
 
@@ -115,3 +115,32 @@ def test_incremental_conflict_cleared_only_by_a_later_delivery(spark, scratch):
     assert stored.first()["status"] == "conflict"
     assert incremental.upsert(stored, rows.limit(1)).first()["status"] == "conflict"
     assert incremental.upsert(stored, later).first()["status"] == "ok"
+
+
+def test_late_files_are_loaded_into_their_partitions_only(spark, scratch, landing):
+    feed = spark.read.parquet(str(landing))
+    root = str(scratch / "store_late")
+    early = feed.filter("Transaction_ID not like '%7'")
+    incremental.run_incremental_load(spark, early, root)
+    files = lambda: {path: path.stat().st_mtime_ns for path in (scratch / "store_late/sales").rglob("*.parquet")}
+    before = files()
+    incremental.run_incremental_load(spark, early, root)
+    assert files() == before  # nothing is pending
+    # Sales of load days that are long committed, from one month of purchase.
+    late = early.unionByName(feed.filter("Transaction_ID like '%7' and Date_of_Purchase like '2025-02-%'"))
+    stored = incremental.run_incremental_load(spark, late, root)
+    changed = {path.parent.name for path in files().keys() ^ before.keys()}
+    assert changed == {"part=in-2025-02"}
+    assert stored.count() == late.select("Transaction_ID").distinct().count()
+    whole = incremental.run_incremental_load(spark, feed, root)
+    assert_matches_sql(whole.select(*incremental.STORE_COLUMNS), _duck_over(landing), incremental.INCREMENTAL_SALES_LOAD_SQL)
+
+
+def test_streamed_reports_follow_the_feed(spark, scratch, landing):
+    source = scratch / "landing_live/ticket_sales.parquet"
+    source.mkdir(parents=True)
+    first, second = sorted(landing.glob("*.parquet"))[:2]
+    for file in (first, second):
+        (source / file.name).write_bytes(file.read_bytes())
+        valid = ingest.stream_sales_ingest(spark, str(source.parent)).count()
+        assert valid == _duck_over(source).sql(ingest.STREAM_SALES_INGEST_SQL).count("*").fetchone()[0]

@@ -10,22 +10,16 @@ winner is a partial ``max`` of a struct, so a sale corrected very many
 times never sits whole in one task; the winners are pivoted to one row per
 sale with conditional aggregates and left-joined to the current records.
 
-The stored tables only ever grow: each upsert adds the rows that differ, and
-readers take the newest version of a row.  So an upsert writes as much as it
-changes, and never leaves a table that is half replaced.
+The stored tables are partitioned by month, and only months that differ are written.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from trackside.operators.current import KEY
+from trackside.operators.stored import PART, month_part, read_stored, store_changes
 from trackside.plans.model import load_model
 from trackside.plans.model_sql import GREATEST_CONTENT_ORDER, MODEL_SQL
 from trackside.session import store_dir
@@ -33,8 +27,6 @@ from trackside.sources.feed import read_amendments
 
 AMENDABLE_FIELDS = ("Journey_Status", "Actual_Arrival_Time", "Reason_for_Delay", "Refund_Request")
 AMENDMENT_COLUMNS = ["amendment_id", "Transaction_ID", "Amended_At", "Field", "New_Value", "Source"]
-#: The folder of each write to a stored table is named for its number, from 0 on.
-VERSION = StructField("version", LongType())
 
 
 def winning_amendments(current: DataFrame, amendments: DataFrame) -> DataFrame:
@@ -93,70 +85,29 @@ def _current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_model(spark, tables_dir).current.drop("reason", "conflict", "row_count")
 
 
-def _last_version(spark: SparkSession, path: str) -> int | None:
-    """The number of the newest write to the table at ``path``, None before the first."""
-    try:
-        return spark.read.schema(StructType([VERSION])).parquet(path).agg(F.max(VERSION.name)).first()[0]
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def stored_rows(spark: SparkSession, path: str, schema: StructType, key: list[str]) -> DataFrame:
-    """The newest version of each row (by ``key``) in the table at ``path``.
-
-    Rows of the first write need no aggregation: they stand unless a later
-    write names their key.
-    """
-    versions = spark.read.schema(StructType([*schema.fields, VERSION])).parquet(path)
-    newest = F.max_by(F.struct(*schema.names), VERSION.name).alias("row")
-    later = versions.filter(F.col(VERSION.name) > 0).groupBy(*key).agg(newest).select("row.*")
-    named = later.select(*[F.col(c).alias(f"_later_{c}") for c in key])
-    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_later_{c}")) for c in key])
-    first = versions.filter(F.col(VERSION.name) == 0).join(named, same, "left_anti")
-    return first.select(*schema.names).unionByName(later)
-
-
-def upsert_rows(rows: DataFrame, path: str, key: list[str]) -> None:
-    """Adds the new and changed ones among ``rows`` to the table at ``path``, as its next version.
-
-    Nothing is written when nothing differs.  A write that stopped half way
-    is completed by the next call, which finds the missing rows to differ.
-    """
-    spark = rows.sparkSession
-    last = _last_version(spark, path)
-    if last is None:
-        rows.write.mode("append").parquet(f"{path}/{VERSION.name}=0")
-        return
-    changed = rows.subtract(stored_rows(spark, path, rows.schema, key)).persist()
-    if not changed.isEmpty():
-        changed.write.mode("append").parquet(f"{path}/{VERSION.name}={last + 1}")
-    changed.unpersist()
-
-
 def apply_sale_amendments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Corrected refund request, status, actual arrival and reason for every sale.
 
-    Upserts the corrected sales into the table ``sales`` under ``out_dir`` and
-    the corrections that name no sale into ``rejected_amendments`` beside it.
-    By default both lie at a fixed place in the shared folder.  Only sales that
-    differ from their stored row are written, so a rerun with the same
-    corrections writes nothing.
+    The table ``sales`` under ``out_dir`` is brought up to date with them, and
+    ``rejected_amendments`` beside it with the corrections that name no sale.  By
+    default both lie at a fixed place in the shared folder.  Only the months of
+    purchase (and of correction) in which something differs are written, so a
+    rerun with the same corrections writes nothing.
     """
     current = _current_records(spark, tables_dir)
     amendments = read_amendments(spark, tables_dir)
     corrected = apply_amendments(current, amendments)
-    out_dir = out_dir or store_dir(spark, "trackside-amended", tables_dir)
+    out_dir = out_dir or store_dir(spark, "trackside-amended-sales", tables_dir)
     result_cols = [KEY, *AMENDABLE_FIELDS, "amended_fields", "last_amended_at"]
     if out_dir is None:
         return corrected.select(*result_cols)
-    upsert_rows(corrected, f"{out_dir}/sales", [KEY])
-    upsert_rows(orphans_of(current, amendments), f"{out_dir}/rejected_amendments", AMENDMENT_COLUMNS)
-    # The stored table also keeps sales that have left the feed since.
-    in_feed = current.select(F.col(KEY).alias("_in_feed"))
-    stored = stored_rows(spark, f"{out_dir}/sales", corrected.schema, [KEY])
-    return stored.join(in_feed, F.col(KEY).eqNullSafe(F.col("_in_feed")), "left_semi").select(*result_cols)
+    for name, rows, day in (
+        ("sales", corrected, F.col("Date_of_Purchase")), ("rejected_amendments", orphans_of(current, amendments), F.col("Amended_At").cast("string")),
+    ):
+        rows = rows.withColumn(PART, month_part(day)).persist()
+        store_changes(rows, f"{out_dir}/{name}")
+        rows.unpersist()
+    return read_stored(spark, f"{out_dir}/sales", corrected.schema).select(*result_cols)
 
 
 def orphan_amendments(spark: SparkSession, tables_dir: str) -> DataFrame:

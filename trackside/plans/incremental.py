@@ -1,4 +1,4 @@
-"""Incremental load of the sale feed into a stored sale table, one load day at a time.
+"""Incremental load of the sale feed into a stored sale table, in order of delivery.
 
 The feed is cut into batches by the UTC calendar day of ``Loaded_At`` and
 applied in day order.  Each batch upserts by Transaction_ID: a row replaces
@@ -6,27 +6,30 @@ the stored one only when its ``Loaded_At`` is greater; exact copies change
 nothing; a differing row with the same ``Loaded_At`` marks the sale
 'conflict' (only a later delivery clears it).
 
-Progress is the commit log of the stored snapshot table: each commit names
-the last load day it covers.  A restart reads the latest commit and goes on
-from that day, so the final table does not depend on where a run was
-stopped.  That day is applied again, since more of it may have arrived.
-The merge itself is the same aggregation as the model's current
-record selection, applied to stored rows plus the batch.
+The table is partitioned by month of purchase, and a batch rewrites only the months
+of the sales that it names.  What is still to be loaded follows from the table
+itself: deliveries that are newer than the stored row of their sale, or differ from
+it.  So a load that was stopped at any point goes on without a loss, and deliveries
+of an earlier day that reach the feed late are loaded as well.  ``batches`` beside the
+table records which days each commit has covered.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trackside.operators.current import KEY, LOADED, latest_records
-from trackside.operators.snapshots import SnapshotTable
+from trackside.operators.stored import PART, month_part, overwrite_parts, read_stored
+from trackside.operators.written import written
 from trackside.plans.model_sql import GREATEST_CONTENT_ORDER, MODEL_SQL
 from trackside.session import store_dir
 from trackside.sources.feed import SALES_SCHEMA, read_sales
 
 RAW_COLUMNS = [f.name for f in SALES_SCHEMA.fields]
 STORE_COLUMNS = [*RAW_COLUMNS, "status"]
+STORE_SCHEMA = StructType([*SALES_SCHEMA.fields, StructField("status", StringType())])
 
 
 SECONDS_PER_DAY = 86_400
@@ -43,6 +46,17 @@ def loaded_between(first: int, last: int) -> F.Column:
     return (F.col(LOADED) >= start) & (F.col(LOADED) < end)
 
 
+def pending_deliveries(feed: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The deliveries that can still change the stored table."""
+    if stored is None:
+        return feed.select(*RAW_COLUMNS)
+    content = F.xxhash64(*RAW_COLUMNS)
+    known = stored.select(F.col(KEY).alias("_key"), F.col(LOADED).alias("_loaded"), content.alias("_content"), F.col("status").alias("_status"))
+    differs = (F.col(LOADED) == F.col("_loaded")) & (content != F.col("_content")) & (F.col("_status") != "conflict")
+    news = F.col("_loaded").isNull() | (F.col(LOADED) > F.col("_loaded")) | differs
+    return feed.join(known, F.col(KEY) == F.col("_key"), "left").filter(news).select(*RAW_COLUMNS)
+
+
 def upsert(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Stored rows (with ``status``) upserted with a batch of raw feed rows."""
     incoming = batch.select(*RAW_COLUMNS)
@@ -51,8 +65,8 @@ def upsert(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         return merged.select(
             *RAW_COLUMNS, F.when(F.col("conflict"), "conflict").otherwise("ok").alias("status")
         )
-    # Only sales named in the batch can change; the rest of the store is
-    # carried over as it is, without being aggregated again.
+    # Only sales named in the batch can change; the rest is carried over as it
+    # is, without being aggregated again.
     touched = incoming.select(KEY).distinct()
     untouched = stored.join(touched, on=KEY, how="left_anti").select(*STORE_COLUMNS)
     affected = stored.join(touched, on=KEY, how="left_semi")
@@ -68,53 +82,57 @@ def upsert(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return untouched.unionByName(updated)
 
 
+def stored_sales(spark: SparkSession, store_root: str) -> DataFrame | None:
+    """The stored sale table, with ``part``; None before the first batch."""
+    return read_stored(spark, f"{store_root}/sales", STORE_SCHEMA)
+
+
+def commit_batch(spark: SparkSession, batch: DataFrame, store_root: str) -> list[str]:
+    """Upserts ``batch`` into the stored table; returns the partitions written."""
+    stored, month = stored_sales(spark, store_root), month_part(F.col("Date_of_Purchase"))
+    parts = batch.select(month)
+    if stored is not None:
+        parts = parts.unionByName(stored.join(batch.select(KEY), on=KEY, how="left_semi").select(PART))
+    parts = sorted(row[PART] for row in parts.distinct().collect())
+    if stored is not None:
+        stored = stored.filter(F.col(PART).isin(parts))
+    overwrite_parts(upsert(stored, batch).withColumn(PART, month), f"{store_root}/sales", parts)
+    return parts
+
+
 def run_incremental_load(
     spark: SparkSession,
     feed: DataFrame,
     store_root: str,
     max_commits: int | None = None,
     days_per_commit: int = 31,
-) -> SnapshotTable:
-    """Apply every load day of ``feed`` from the last committed one on to the store at ``store_root``.
-
-    Pending days are applied in day order.  Upserting a run of consecutive
-    day batches at once gives exactly the table that applying them one by
-    one gives (the latest Loaded_At wins either way, and equal Loaded_At
-    values always share a day), so a backlog is merged up to
-    ``days_per_commit`` days per snapshot; each commit records the last day
-    it covers.  ``max_commits`` stops early (a planned stop); calling again
-    resumes with the last committed day, of which more may have arrived since.
+) -> DataFrame | None:
+    """Apply what the store at ``store_root`` lacks of ``feed``; returns the stored table.
+
+    Upserting a run of consecutive day batches at once gives exactly the table
+    that applying them one by one gives (the latest Loaded_At wins either way,
+    and equal Loaded_At values always share a day), so a backlog is merged up to
+    ``days_per_commit`` days at once.  ``max_commits`` stops early (a planned
+    stop); calling again goes on from there.
     """
-    table = SnapshotTable(spark, store_root)
-    head = table.latest()
-    days_df = feed.select(load_day().alias("day")).distinct()
-    if head is not None:
-        days_df = days_df.filter(F.col("day") >= int(head["batch"]))
+    pending = written(pending_deliveries(feed, stored_sales(spark, store_root)), "pending-deliveries")
     # The batch plan is one small row per load day; the rows themselves stay distributed.
-    days = [r["day"] for r in days_df.orderBy("day").collect()]
-    # A day that is applied again joins the first new ones, so each commit gets further.
-    again = 1 if head is not None and days and days[0] == int(head["batch"]) else 0
-    chunks = [days[i : i + days_per_commit] for i in range(again, len(days), days_per_commit)] or [[]]
-    chunks = [chunk for chunk in [days[:again] + chunks[0], *chunks[1:]] if chunk]
-    for n, chunk in enumerate(chunks):
-        if max_commits is not None and n >= max_commits:
-            break
-        batch = feed.filter(loaded_between(chunk[0], chunk[-1]))
-        table.commit(upsert(table.read(), batch), str(chunk[-1]))
-    return table
+    days = [row["day"] for row in pending.select(load_day().alias("day")).distinct().orderBy("day").collect()]
+    chunks = [days[i : i + days_per_commit] for i in range(0, len(days), days_per_commit)]
+    for chunk in chunks[:max_commits]:
+        commit_batch(spark, pending.filter(loaded_between(chunk[0], chunk[-1])), store_root)
+        covered = spark.createDataFrame([(chunk[0], chunk[-1])], "first_day long, last_day long")
+        covered.select(*[F.date_from_unix_date(F.col(c).cast("int")).alias(c) for c in covered.columns]).write.mode("append").json(f"{store_root}/batches")
+    return stored_sales(spark, store_root)
 
 
 def incremental_sales_load(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The stored sale table after loading the whole feed day by day."""
-    store_root = store_root or store_dir(spark, "trackside-store", tables_dir)
+    store_root = store_root or store_dir(spark, "trackside-sale-store", tables_dir)
     if store_root is None:
         raise ValueError("incremental_sales_load needs a store folder or spark.checkpoint.dir")
-    table = run_incremental_load(spark, read_sales(spark, tables_dir), store_root)
-    stored = table.read()
-    if stored is None:
-        return spark.createDataFrame([], SALES_SCHEMA).withColumn("status", F.lit(None).cast("string"))
-    return stored.select(*STORE_COLUMNS)
-
+    stored = run_incremental_load(spark, read_sales(spark, tables_dir), store_root)
+    return spark.createDataFrame([], STORE_SCHEMA) if stored is None else stored.select(*STORE_COLUMNS)
 
 
 INCREMENTAL_SALES_LOAD_SQL = (

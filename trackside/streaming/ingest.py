@@ -26,7 +26,6 @@ which keeps that state off the JVM heap.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark import StorageLevel
@@ -200,19 +199,18 @@ def route_delay_table(table: SnapshotTable) -> DataFrame:
 
 
 _LOCK = threading.Lock()
-_RUNS: dict[tuple[str, str], SnapshotTable] = {}
 
 
 def _stream_tables(spark: SparkSession, tables_dir: str) -> SnapshotTable:
-    """The streamed tables of the feed in ``tables_dir``, streamed once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    """The streamed tables of the feed in ``tables_dir``, with all that has arrived by now.
+
+    The stream goes on from its checkpoint, so a call costs as much as there is new.
+    """
+    root = store_dir(spark, "trackside-stream", tables_dir)
+    if root is None:
+        raise ValueError("streaming needs spark.checkpoint.dir for its checkpoint and tables")
     with _LOCK:
-        if key not in _RUNS:
-            root = store_dir(spark, "trackside-stream", tables_dir)
-            if root is None:
-                raise ValueError("streaming needs spark.checkpoint.dir for its checkpoint and tables")
-            _RUNS[key] = run_sale_stream(spark, f"{tables_dir.rstrip('/')}/{SALES_TABLE}*.parquet", root)
-        return _RUNS[key]
+        return run_sale_stream(spark, f"{tables_dir.rstrip('/')}/{SALES_TABLE}*.parquet", root)
 
 
 def stream_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
