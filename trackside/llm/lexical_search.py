@@ -31,7 +31,9 @@ from trackside.llm.term_grid import TermGrid
 BEST = 50
 BLOCK_TERMS = 200_000
 #: A grid is built once it has this many documents, or impacts.
-GRID_DOCUMENTS, GRID_IMPACTS = 16_384, 4_000_000
+GRID_DOCUMENTS, GRID_IMPACTS = 16_384, 2_000_000
+#: Grids that a task searches one after the other, and bytes of them handed to it at once (one grid at least).
+GRIDS_IN_TASK, BATCH_BYTES = 16, 2**23
 NO_ID = -(2**63)
 #: Each byte of a text: A-Z in lower case, other ASCII letters and digits and all above ASCII as they are, the rest as spaces.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -140,8 +142,9 @@ def _search_block(documents: DataFrame, items: DataFrame, block: list[tuple], be
     for row, n in holders.toLocalIterator():  # at most one for each term of the block
         weights[row] = math.floor(1000 * math.log((2 * n_documents + 2) / (2 * n + 1)))
     rows = [np.array([row_of[term] for term in own]) for _, own in block]
-    # The searches take the time, so they are dealt out by number, not by the size of the files.
-    dealt = grids.repartition(2 * spark.sparkContext.defaultParallelism)
+    # The searches take the time, so grids are dealt out by number, not by the size of the files; each is read on its own.
+    dealt = grids.repartition(max(2 * spark.sparkContext.defaultParallelism, grids.count() // GRIDS_IN_TASK))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     found = search_grids(dealt, len(row_of), [(own, weights[own]) for own in rows], best)
 
     in_order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
