@@ -31,7 +31,7 @@ from trackside.llm.term_grid import TermGrid
 BEST = 50
 BLOCK_TERMS = 200_000
 #: A grid is built once it has this many documents, or impacts.
-GRID_DOCUMENTS, GRID_IMPACTS = 16_384, 2_000_000
+GRID_DOCUMENTS, GRID_IMPACTS = 16_384, 500_000
 #: Grids that a task searches one after the other, and bytes of them handed to it at once (one grid at least).
 GRIDS_IN_TASK, BATCH_BYTES = 16, 2**23
 NO_ID = -(2**63)
