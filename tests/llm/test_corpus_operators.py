@@ -249,6 +249,15 @@ def test_licences_in_any_layout(spark, table):
     assert len(found) == 5
 
 
+def test_licences_without_line_breaks(spark, table):
+    known = dict(reversed(license_texts.KNOWN_LICENSES))  # the first of each is its plain terms
+    one_line = {name: " ".join(known[name].split()) for name in ("MIT", "ISC", "BSD-3-Clause")}
+    documents = table(*[(i, f"The licence Copyright (c) 2020 Some One {text[text.index(start):]}") for i, (text, start) in enumerate(
+        zip(one_line.values(), ("Permission is hereby", "Permission to use", "Redistribution and use")))], (9, one_line["MIT"][:-40] + " unless otherwise stated"))
+    found = license_scan.find_licenses(documents, license_scan.known_licenses(spark)).collect()
+    assert {row.doc_id: row.license_id for row in found} == {0: "MIT", 1: "ISC", 2: "BSD-3-Clause", 9: None}
+
+
 def test_whole_licence_texts_in_any_width(spark, table):
     folder = Path(license_texts.__file__).parent / "licenses"
     texts = {path.stem: path.read_text("utf-8") for path in folder.glob("*.txt")}
