@@ -7,8 +7,9 @@ knows all words, and its tables draw from all words evenly, with one more for wo
 never seen.  Restaurants grow in number and size with the corpus, so they are kept as
 a table of pairs (context, word) and one of words, never as a whole in one place.
 
-Gibbs sweeps seat each pair's customers anew, given the sizes of all restaurants
-after the sweep before.  Given those sizes pairs do not depend on each other.  A pair
+Gibbs sweeps seat each pair's customers anew, drawn from their conditional
+distribution given how all others sat after the sweep before.  So the pairs of one
+sweep do not wait for each other.  A pair
 seen once always has one table, so sweeps pass over the other pairs only.
 Probabilities are averaged over the sampled seatings.
 
@@ -32,13 +33,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.llm.tables import few_texts_at_once, fold, read_table, saved
+from trackside.llm.seating import STRENGTH, draw_tables
+from trackside.llm.tables import few_texts_at_once, fold, new_folder, read_table, saved, saved_in
 
 FREQUENT = 100_000
 FREQUENT_PAIRS = 300_000
 #: Sweeps that are only to settle the seating, and sweeps whose seatings are averaged.
 SETTLING, SAMPLES = 1, 2
-STRENGTH = 1.0
 END = b""  # no word is empty
 
 
@@ -84,24 +85,6 @@ def count_pairs(texts: DataFrame) -> DataFrame:
     return pairs.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
-def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """Tables taken when customers of one word sit down one after the other.
-
-    `opening` is the weight of a new table.  The first customers are seated one by
-    one, later ones in groups of a sixteenth of those present.
-    """
-    tables = np.minimum(customers, 1)
-    present = tables.copy()
-    active = np.flatnonzero(customers > present)
-    while len(active):
-        here, taken, weight = present[active], tables[active], opening[active]
-        group = np.minimum(np.maximum(here // 16, 1), customers[active] - here)
-        tables[active] = taken + random.binomial(group, weight / (weight + np.maximum(here - discount * taken, 1e-9)))
-        present[active] = here + group
-        active = active[present[active] < customers[active]]
-    return tables
-
-
 @dataclass
 class Parent:
     """Sizes of the parent restaurant."""
@@ -111,28 +94,25 @@ class Parent:
     customers: int
     tables: int
 
-    def even(self) -> float:
-        """Weight that the parent gives to each single word, seen or not."""
-        return (STRENGTH + self.discount * self.tables) / (self.words + 1)
-
     def probability(self, customers, tables):
-        """The parent's probability of words with so many customers and tables there."""
-        return (customers - self.discount * tables + self.even()) / (STRENGTH + self.customers)
+        """The parent's probability of words with so many customers and tables there; new tables serve all words evenly."""
+        even = (STRENGTH + self.discount * self.tables) / (self.words + 1)
+        return (customers - self.discount * tables + even) / (STRENGTH + self.customers)
 
 
-def seated(rows: DataFrame, customers: str, opening: Column, discount: float, number: int) -> DataFrame:
-    """`rows` with the column `seats`: tables taken by so many customers of each row."""
-    names = [*rows.columns, "seats"]
+def reseated(rows: DataFrame, customers: str, discount: float, number: int) -> DataFrame:
+    """`rows` with new `seats`: the tables that so many customers take, given tables of `others` and the `chance` in the parent."""
+    names = [name for name in rows.columns if name not in ("seats", "others", "chance")]
 
     def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 random = np.random.default_rng([number, batch.column("word")[0].as_py() & (2**63 - 1)])
-                taken = seat(batch.column(customers).to_numpy(), batch.column("opening").to_numpy(), discount, random)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(taken, pa.int64())], names=names)
+                taken = draw_tables(*[batch.column(name).to_numpy() for name in (customers, "others", "chance")], discount, random)
+                yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in names], pa.array(taken, pa.int64())], names=[*names, "seats"])
 
-    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
-    return rows.withColumn("opening", opening.cast("double")).mapInArrow(reseat, f"{schema}, seats long")
+    schema = ", ".join(f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in names)
+    return rows.mapInArrow(reseat, f"{schema}, seats long")
 
 
 @dataclass
@@ -170,23 +150,30 @@ def fit_language_model(texts: DataFrame) -> LanguageModel:
     own_discount = discount(*pairs.agg(once, F.count_if(F.col("n") == 2)).first())
     parent = Parent(n_words, discount(a, b), customers, n_words)
 
-    many = pairs.filter("n > 1").withColumn("sampled", F.lit(0).cast("long"))
+    # Texts are no longer handled, and seatings are drawn for many narrow rows at once.
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50000")
+    one = F.lit(1).cast("long")
+    many = pairs.filter("n > 1").select("context", "word", "n", F.lit(0).cast("long").alias("sampled"), one.alias("seats"))
+    # Each sweep reads the seating of the one before and replaces that of the one before it.
+    seatings, sizes = ([new_folder(texts.sparkSession, name) for _ in range(2)] for name in ("seating", "words"))
     samples, unseen = [], []
     for number in range(SETTLING + SAMPLES):
-        of_context = words.select(F.col("word").alias("context"), (STRENGTH + own_discount * F.col("tables")).alias("weight"))
+        of_context = words.select(F.col("word").alias("context"), "tables")
         of_word = words.select("word", parent.probability(F.col("customers"), F.col("seats")).alias("chance"))
-        rows = many.select("context", "word", "n", "sampled").join(of_context, "context").join(of_word, "word")
-        many = saved(seated(rows.select("context", "word", "n", "sampled", "weight", "chance"), "n", F.col("weight") * F.col("chance"), own_discount, number).select(
-            "context", "word", "n", (F.col("sampled") + (F.col("seats") if number >= SETTLING else F.lit(0))).alias("sampled"), "seats"
-        ), "seating")
+        others = (F.col("tables") - F.col("seats")).cast("double").alias("others")
+        rows = many.join(of_context, "context").join(of_word, "word").select("context", "word", "n", "sampled", others, "chance")
+        sampled = F.col("sampled") + (F.col("seats") if number >= SETTLING else F.lit(0))
+        drawn = reseated(rows, "n", own_discount, number).withColumn("sampled", sampled)
+        many = saved_in(drawn, seatings[number % 2])
         as_context = many.groupBy(F.col("context").alias("word")).agg(F.sum("seats").alias("more_after"))
         as_word = many.groupBy("word").agg(F.sum("seats").alias("more_before"))
         total = lambda once, more: (F.col(once) + F.coalesce(more, F.lit(0))).cast("long")
         sized = words.join(as_context, "word", "left").join(as_word, "word", "left").select(
             "word", "n", "once_before", "once_after", total("once_before", "more_before").alias("customers"),
             total("once_after", "more_after").alias("tables"), *[name for sample in samples for name in sample],
+            (F.lit(parent.tables) - F.col("seats")).cast("double").alias("others"), F.lit(1 / (n_words + 1)).alias("chance"),
         )
-        words = saved(seated(sized, "customers", F.lit(parent.even()), parent.discount, number), "words")
+        words = saved_in(reseated(sized, "customers", parent.discount, number), sizes[number % 2])
         parent = Parent(n_words, parent.discount, *words.agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in ("customers", "seats")]).first())
         if number >= SETTLING:
             samples.append((f"parent_{number}", f"to_parent_{number}"))

@@ -16,17 +16,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path under the shared checkpoint folder that nothing else uses."""
+    path = new_run_dir(spark, name)
+    if path is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return path
+
+
+def saved_in(df: DataFrame, folder: str) -> DataFrame:
+    """`df` written to a folder from `new_folder`, in place of what an earlier step left there, and read back."""
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """`df` written once under the shared checkpoint folder and read back.
 
     Later steps start from these files, so a lost executor costs the tasks it
     ran and not everything before them.
     """
-    path = new_run_dir(df.sparkSession, name)
-    if path is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return saved_in(df, new_folder(df.sparkSession, name))
 
 
 def few_texts_at_once(spark: SparkSession | None = None) -> None:
