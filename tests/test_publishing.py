@@ -6,9 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
-from trackside.operators.snapshots import SnapshotTable
 from trackside.plans import incremental, model, refunds
 from trackside.sources.feed import SALES_SCHEMA
 
@@ -63,11 +61,3 @@ def test_rest_of_a_partly_loaded_day_is_not_lost(spark, write_feed, tmp_path):
     loaded = incremental.incremental_sales_load(spark, folder, store).collect()
     assert len(loaded) == 3 and {row.status for row in loaded} == {"ok"}
     assert sorted(incremental.incremental_sales_load(spark, folder, store).collect()) == sorted(loaded)
-
-
-def test_unfinished_commit_record_is_passed_over(spark, tmp_path):
-    (tmp_path / "_commits" / "0000000000-stopped" / "_temporary").mkdir(parents=True)
-    table = SnapshotTable(spark, str(tmp_path))
-    assert table.latest() is None
-    table.commit(spark.range(3).withColumn("x", F.lit(1)), "1")
-    assert SnapshotTable(spark, str(tmp_path)).read().count() == 3

@@ -58,37 +58,56 @@ def _duck_over(folder):
     return con
 
 
+def _assert_streamed(spark, root, folder):
+    con = _duck_over(folder)
+    assert_matches_sql(ingest.sale_table(spark, root), con, ingest.STREAM_SALES_INGEST_SQL)
+    assert_matches_sql(ingest.hourly_table(spark, root), con, ingest.STREAM_HOURLY_SALES_SQL)
+    assert_matches_sql(ingest.route_delay_table(spark, root), con, ingest.STREAM_ROUTE_DELAY_RATE_SQL)
+
+
 def test_stream_resumes_to_the_batch_result(spark, scratch, landing):
     source = scratch / "landing_stream"
     source.mkdir()
     files = sorted(landing.glob("*.parquet"))
-    for f in files[: N_FILES // 2]:
-        (source / f.name).write_bytes(f.read_bytes())
     root = str(scratch / "stream_restart")
-    first = ingest.run_sale_stream(spark, str(source), root, max_files_per_trigger=1)
-    assert first.latest()["version"] == N_FILES // 2 - 1
-    for f in files[N_FILES // 2 :]:
-        (source / f.name).write_bytes(f.read_bytes())
-    table = ingest.run_sale_stream(spark, str(source), root, max_files_per_trigger=1)
-    assert table.latest()["version"] == N_FILES - 1
-
-    con = _duck_over(landing)
-    assert_matches_sql(ingest.sale_table(table), con, ingest.STREAM_SALES_INGEST_SQL)
-    assert_matches_sql(ingest.hourly_table(table), con, ingest.STREAM_HOURLY_SALES_SQL)
-    assert_matches_sql(ingest.route_delay_table(table), con, ingest.STREAM_ROUTE_DELAY_RATE_SQL)
-
-    whole = ingest.run_sale_stream(spark, str(landing), str(scratch / "stream_once"), max_files_per_trigger=2)
-    assert_same_rows(ingest.sale_table(whole).collect(), ingest.sale_table(table).collect())
-    assert_same_rows(ingest.route_delay_table(whole).collect(), ingest.route_delay_table(table).collect())
-
-
-def test_replayed_micro_batch_changes_nothing(spark, scratch, landing):
-    root = str(scratch / "stream_replay")
-    table = ingest.run_sale_stream(spark, str(landing), root, max_files_per_trigger=3)
-    head = table.latest()
-    sink = ingest.SaleStreamSink(table)
-    sink(spark.createDataFrame([], "Transaction_ID string"), int(head["batch"]))
-    assert table.latest() == head
+    for some in (files[: N_FILES // 2], files[N_FILES // 2 :]):
+        for f in some:
+            (source / f.name).write_bytes(f.read_bytes())
+        ingest.run_sale_stream(spark, str(source), root, max_files_per_trigger=1)
+        _assert_streamed(spark, root, source)
+    bad = ingest.quarantine_table(spark, root).count()
+    assert bad > 0 and bad + ingest.sale_table(spark, root).count() == spark.read.parquet(str(landing)).select("Transaction_ID").distinct().count()
+
+
+def test_stopped_micro_batch_is_run_again(spark, scratch, landing, monkeypatch):
+    root = str(scratch / "stream_stopped")
+    write = ingest.overwrite_parts
+
+    def stop_before_sales(rows, path, parts):
+        if path.endswith("/sales"):
+            raise OSError("stopped for the test")
+        write(rows, path, parts)
+
+    *early, last = sorted(landing.glob("*.parquet"))
+    ingest.apply_deliveries(spark.read.parquet(*map(str, early)), root)
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "overwrite_parts", stop_before_sales)
+        with pytest.raises(OSError):
+            ingest.apply_deliveries(spark.read.parquet(str(last)), root)
+    for _ in range(2):  # the second time it changes nothing
+        ingest.apply_deliveries(spark.read.parquet(str(last)), root)
+        _assert_streamed(spark, root, landing)
+
+
+def test_micro_batch_replaces_only_its_partitions(spark, scratch, landing):
+    root = scratch / "stream_parts"
+    feed = spark.read.parquet(str(landing))
+    ingest.apply_deliveries(feed.filter("Transaction_ID not like '%7'"), str(root))
+    files = lambda: {path for table in ("sales", "hours", "routes") for path in (root / table).rglob("*.parquet")}
+    before = files()
+    late = feed.filter("Transaction_ID like '%7' and Date_of_Journey like '2025-02-%'")
+    assert ingest.apply_deliveries(late, str(root)) == ["in-2025-02"]
+    assert {path.parent.name for path in files() ^ before} == {"part=in-2025-02"}
 
 
 def test_incremental_load_restart_gives_one_run_result(spark, scratch, landing):
@@ -143,4 +162,4 @@ def test_streamed_reports_follow_the_feed(spark, scratch, landing):
     for file in (first, second):
         (source / file.name).write_bytes(file.read_bytes())
         valid = ingest.stream_sales_ingest(spark, str(source.parent)).count()
-        assert valid == _duck_over(source).sql(ingest.STREAM_SALES_INGEST_SQL).count("*").fetchone()[0]
+        assert valid == _duck_over(source).sql(ingest.STREAM_SALES_INGEST_SQL).count("*").fetchall()[0][0]

@@ -87,16 +87,22 @@ def stored_sales(spark: SparkSession, store_root: str) -> DataFrame | None:
     return read_stored(spark, f"{store_root}/sales", STORE_SCHEMA)
 
 
-def commit_batch(spark: SparkSession, batch: DataFrame, store_root: str) -> list[str]:
-    """Upserts ``batch`` into the stored table; returns the partitions written."""
-    stored, month = stored_sales(spark, store_root), month_part(F.col("Date_of_Purchase"))
+def merged_parts(stored: DataFrame | None, batch: DataFrame, date: str) -> tuple[DataFrame, list[str]]:
+    """The partitions that ``batch`` touches, by month of ``date``, and all their rows after the upsert."""
+    month = month_part(F.col(date))
     parts = batch.select(month)
     if stored is not None:
         parts = parts.unionByName(stored.join(batch.select(KEY), on=KEY, how="left_semi").select(PART))
     parts = sorted(row[PART] for row in parts.distinct().collect())
     if stored is not None:
         stored = stored.filter(F.col(PART).isin(parts))
-    overwrite_parts(upsert(stored, batch).withColumn(PART, month), f"{store_root}/sales", parts)
+    return upsert(stored, batch).withColumn(PART, month), parts
+
+
+def commit_batch(spark: SparkSession, batch: DataFrame, store_root: str) -> list[str]:
+    """Upserts ``batch`` into the stored table; returns the partitions written."""
+    rows, parts = merged_parts(stored_sales(spark, store_root), batch, "Date_of_Purchase")
+    overwrite_parts(rows, f"{store_root}/sales", parts)
     return parts
 
 

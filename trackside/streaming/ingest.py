@@ -1,42 +1,32 @@
 """Streaming ingest of the sale feed, with hourly sales and route punctuality kept current.
 
-One Structured Streaming query reads the feed files and keeps, in its
-checkpointed state store, the current record of every Transaction_ID (the
-same max/min-of-struct aggregation the batch model uses, so late and re-sent
-rows are resolved the same way).  In update mode each micro-batch emits the
-sales whose current record changed; a ``foreachBatch`` sink then
-
-* validates, cleans and enriches the changed records,
-* upserts the sale table and the quarantine (a sale whose new current
-  record is invalid leaves the sale table),
-* applies exact deltas to the per-hour sales counts and gross (the old
-  version of a changed sale is subtracted, the new one added),
-* rebuilds only the trips the changed sales touch, and the per-route
-  counts of only the routes those trips belong to,
-
-and commits all of these parts together under the micro-batch id.  A
-replayed micro-batch whose id is already committed is skipped, so a restart
-from the checkpoint gives the same tables as one uninterrupted run.
-
-The state store holds one entry per sale ever seen: late rows of any age
-must still be resolved, so no watermark can expire it.  Sessions from
-``trackside.session.get_session`` select the RocksDB state store provider,
-which keeps that state off the JVM heap.
+One Structured Streaming query reads the feed files and upserts each micro-batch into
+a stored sale table, by the same rules as the incremental load: late and re-sent rows
+never replace newer ones, and equal copies change nothing.  The table is partitioned by
+month of journey, and so are two small summaries of it: sales per purchase hour, and
+trips per route.  All sales of a trip share a partition, so a micro-batch only replaces
+the partitions of the sales that it names, in all three.
+
+The summaries are written first and the sales last.  A micro-batch that was stopped
+half way is run again from the checkpoint; it then finds the partitions it has to
+replace as before.  Invalid sales stay in the table, where a later delivery can mend
+them, and are kept out of the sales and summaries.
 """
 
 from __future__ import annotations
 
 import threading
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackside.functions import rules
-from trackside.operators.current import KEY, LOADED, invalid_reason, record_aggregates, summarise
+from trackside.operators.current import KEY, LOADED, invalid_reason
 from trackside.operators.enrich import prepare_sales
 from trackside.operators.rollup import trip_aggregates
-from trackside.operators.snapshots import SnapshotTable
+from trackside.operators.stored import PART, month_part, overwrite_parts, read_stored
+from trackside.plans.incremental import STORE_SCHEMA, merged_parts, stored_sales
 from trackside.plans.model_sql import MODEL_SQL
 from trackside.session import store_dir
 from trackside.sources.feed import SALES_SCHEMA, SALES_TABLE, conform
@@ -58,6 +48,16 @@ SALE_COLUMNS = [
 ]
 ROUTE = ["Departure_Station", "Arrival_Station"]
 TRIP = [*ROUTE, "Date_of_Journey", "Departure_Time"]
+HOURS_SCHEMA = T.StructType(
+    [T.StructField("hour_start", T.TimestampType()), T.StructField("sales", T.LongType()), T.StructField("gross", T.DecimalType(38, 4))]
+)
+ROUTES_SCHEMA = T.StructType(
+    [
+        *[T.StructField(station, T.StringType()) for station in ROUTE],
+        *[T.StructField(count, T.LongType()) for count in ("trips", "delayed_trips", "delay_count")],
+        T.StructField("delay_sum", T.DoubleType()),
+    ]
+)
 
 
 def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,11 +68,6 @@ def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return conform(reader.parquet(source), SALES_SCHEMA)
 
 
-def current_record_updates(stream: DataFrame) -> DataFrame:
-    """Stateful aggregation: per Transaction_ID the greatest and smallest latest row."""
-    return stream.groupBy(KEY).agg(*record_aggregates(with_row_count=False))
-
-
 def purchase_hour_start(sales: DataFrame) -> F.Column:
     """Start of the purchase hour, read as UTC; null when the purchase time's hour is not 00-23."""
     hour = rules.leading_hour("Time_of_Purchase")
@@ -81,115 +76,87 @@ def purchase_hour_start(sales: DataFrame) -> F.Column:
     return F.when(hour.between(0, 23), start)
 
 
-def _route_counts(trips: DataFrame) -> DataFrame:
-    dly = F.col("Delay_Minutes")
-    return trips.groupBy(*ROUTE).agg(
+def _checked(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("reason", invalid_reason(F.col("status") == "conflict"))
+
+
+def _valid_sales(stored: DataFrame) -> DataFrame:
+    return prepare_sales(_checked(stored).filter(F.col("reason").isNull()))
+
+
+def _hours(sales: DataFrame) -> DataFrame:
+    """Sales and gross per purchase hour and partition."""
+    hours = sales.groupBy(purchase_hour_start(sales).alias("hour_start"), PART)
+    gross = F.sum("Price").cast("decimal(38,4)").alias("gross")
+    return hours.agg(F.count(F.lit(1)).alias("sales"), gross).filter(F.col("hour_start").isNotNull())
+
+
+def _route_trips(sales: DataFrame) -> DataFrame:
+    """Trip counts and delays per route and partition."""
+    delay = F.col("Delay_Minutes")
+    return trip_aggregates(sales, [*TRIP, PART]).groupBy(*ROUTE, PART).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(F.when(F.col("Journey_Status") == rules.DELAYED, 1).otherwise(0)).cast("bigint").alias("delayed_trips"),
-        F.sum(dly).alias("delay_sum"),
-        F.count(dly).alias("delay_count"),
+        F.count_if(F.col("Journey_Status") == rules.DELAYED).alias("delayed_trips"),
+        F.count(delay).alias("delay_count"),
+        F.sum(delay).alias("delay_sum"),
     )
 
 
-class SaleStreamSink:
-    """``foreachBatch`` sink keeping the sale, quarantine, hourly, trip and route tables."""
-
-    PARTS = ("sales", "quarantine", "hourly", "trips", "routes")
-
-    def __init__(self, table: SnapshotTable):
-        self.table = table
-
-    def __call__(self, updates: DataFrame, epoch_id: int) -> None:
-        head = self.table.latest()
-        if head is not None and int(head["batch"]) >= epoch_id:
-            return
-        changed = (
-            summarise(updates)
-            .withColumn("reason", invalid_reason(F.col("conflict")))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        try:
-            self.table.commit(self._next_parts(changed, head), str(epoch_id))
-        finally:
-            changed.unpersist()
-
-    def _next_parts(self, changed: DataFrame, head: dict | None) -> dict[str, DataFrame]:
-        keys = changed.select(KEY)
-        fresh = prepare_sales(changed.filter(F.col("reason").isNull()))
-        invalid = changed.filter(F.col("reason").isNotNull()).select(KEY, "reason", LOADED)
-
-        def previous(part: str) -> DataFrame | None:
-            return None if head is None else self.table.read(part)
-
-        old_sales = previous("sales")
-        if old_sales is None:
-            sales, gone, quarantine = fresh, fresh.limit(0), invalid
-        else:
-            gone = old_sales.join(keys, on=KEY, how="left_semi")
-            sales = old_sales.join(keys, on=KEY, how="left_anti").unionByName(fresh)
-            quarantine = previous("quarantine").join(keys, on=KEY, how="left_anti").unionByName(invalid)
-
-        delta = fresh.select(
-            purchase_hour_start(fresh).alias("hour_start"), F.lit(1).alias("n"), F.col("Price").alias("amount")
-        ).unionByName(
-            gone.select(
-                purchase_hour_start(gone).alias("hour_start"), F.lit(-1).alias("n"), (-F.col("Price")).alias("amount")
-            )
-        )
-        old_hourly = previous("hourly")
-        if old_hourly is not None:
-            delta = delta.unionByName(
-                old_hourly.select("hour_start", F.col("sales").alias("n"), F.col("gross").alias("amount"))
-            )
-        hourly = (
-            delta.filter(F.col("hour_start").isNotNull())
-            .groupBy("hour_start")
-            .agg(F.sum("n").cast("bigint").alias("sales"), F.sum("amount").cast("decimal(38,4)").alias("gross"))
-            .filter(F.col("sales") > 0)
-        )
-
-        touched = fresh.select(*TRIP).unionByName(gone.select(*TRIP)).distinct()
-        rebuilt = trip_aggregates(sales.join(touched, on=TRIP, how="left_semi"), TRIP)
-        old_trips = previous("trips")
-        trips = rebuilt if old_trips is None else old_trips.join(touched, on=TRIP, how="left_anti").unionByName(rebuilt)
-        touched_routes = touched.select(*ROUTE).distinct()
-        rerouted = _route_counts(trips.join(touched_routes, on=ROUTE, how="left_semi"))
-        old_routes = previous("routes")
-        routes = (
-            rerouted
-            if old_routes is None
-            else old_routes.join(touched_routes, on=ROUTE, how="left_anti").unionByName(rerouted)
-        )
-        return {"sales": sales, "quarantine": quarantine, "hourly": hourly, "trips": trips, "routes": routes}
-
-
-def run_sale_stream(
-    spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None
-) -> SnapshotTable:
+def apply_deliveries(batch: DataFrame, root: str) -> list[str]:
+    """Upserts a micro-batch into the tables at ``root``; returns the partitions written."""
+    spark = batch.sparkSession
+    rows, parts = merged_parts(stored_sales(spark, root), batch, "Date_of_Journey")
+    if parts:
+        # Written once, as three tables are made from it; the next micro-batch takes its place.
+        rows.write.mode("overwrite").parquet(f"{root}/merged")
+        merged = spark.read.schema(rows.schema).parquet(f"{root}/merged")
+        sales = _valid_sales(merged)
+        sales = sales.withColumn(PART, month_part(F.col("Date_of_Journey").cast("string")))
+        overwrite_parts(_hours(sales), f"{root}/hours", parts)
+        overwrite_parts(_route_trips(sales), f"{root}/routes", parts)
+        overwrite_parts(merged, f"{root}/sales", parts)
+    return parts
+
+
+def run_sale_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
     """Process every feed file now available under ``source``; resumable from ``root``."""
-    sink = SaleStreamSink(SnapshotTable(spark, f"{root}/tables"))
     query = (
-        current_record_updates(read_sales_stream(spark, source, max_files_per_trigger))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(sink)
+        read_sales_stream(spark, source, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", f"{root}/checkpoint")
+        .foreachBatch(lambda batch, _: apply_deliveries(batch, root) and None)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return sink.table
 
 
-def sale_table(table: SnapshotTable) -> DataFrame:
-    return table.read("sales").select(*SALE_COLUMNS)
+def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    stored = read_stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
+def _stored(spark: SparkSession, root: str) -> DataFrame:
+    return _table(spark, f"{root}/sales", STORE_SCHEMA)
+
+
+def sale_table(spark: SparkSession, root: str) -> DataFrame:
+    return _valid_sales(_stored(spark, root)).select(*SALE_COLUMNS)
+
+
+def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose current record is invalid, with the reason."""
+    return _checked(_stored(spark, root)).filter(F.col("reason").isNotNull()).select(KEY, "reason", LOADED)
 
 
-def hourly_table(table: SnapshotTable) -> DataFrame:
-    return table.read("hourly").select("hour_start", "sales", "gross")
+def hourly_table(spark: SparkSession, root: str) -> DataFrame:
+    hours = _table(spark, f"{root}/hours", HOURS_SCHEMA).groupBy("hour_start")
+    return hours.agg(F.sum("sales").alias("sales"), F.sum("gross").cast("decimal(38,4)").alias("gross"))
 
 
-def route_delay_table(table: SnapshotTable) -> DataFrame:
-    return table.read("routes").select(
+def route_delay_table(spark: SparkSession, root: str) -> DataFrame:
+    counts = ("trips", "delayed_trips", "delay_count", "delay_sum")
+    routes = _table(spark, f"{root}/routes", ROUTES_SCHEMA).groupBy(*ROUTE).agg(*[F.sum(count).alias(count) for count in counts])
+    return routes.select(
         *ROUTE,
         "trips",
         "delayed_trips",
@@ -201,31 +168,32 @@ def route_delay_table(table: SnapshotTable) -> DataFrame:
 _LOCK = threading.Lock()
 
 
-def _stream_tables(spark: SparkSession, tables_dir: str) -> SnapshotTable:
-    """The streamed tables of the feed in ``tables_dir``, with all that has arrived by now.
+def _streamed(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the streamed tables of ``tables_dir``, with all that has arrived by now.
 
     The stream goes on from its checkpoint, so a call costs as much as there is new.
     """
-    root = store_dir(spark, "trackside-stream", tables_dir)
+    root = store_dir(spark, "trackside-streamed-sales", tables_dir)
     if root is None:
         raise ValueError("streaming needs spark.checkpoint.dir for its checkpoint and tables")
     with _LOCK:
-        return run_sale_stream(spark, f"{tables_dir.rstrip('/')}/{SALES_TABLE}*.parquet", root)
+        run_sale_stream(spark, f"{tables_dir.rstrip('/')}/{SALES_TABLE}*.parquet", root)
+    return root
 
 
 def stream_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated, cleaned sale table built by streaming the feed."""
-    return sale_table(_stream_tables(spark, tables_dir))
+    return sale_table(spark, _streamed(spark, tables_dir))
 
 
 def stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales count and gross per purchase hour, kept current by the stream."""
-    return hourly_table(_stream_tables(spark, tables_dir))
+    return hourly_table(spark, _streamed(spark, tables_dir))
 
 
 def stream_route_delay_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-route trip counts and delay rate, kept current by the stream."""
-    return route_delay_table(_stream_tables(spark, tables_dir))
+    return route_delay_table(spark, _streamed(spark, tables_dir))
 
 
 STREAM_SALES_INGEST_SQL = (
