@@ -45,6 +45,28 @@ def test_published_model_is_read_again_and_follows_the_feed(spark, write_feed, m
     assert model.publish_model(spark, folder).count() == 2
 
 
+def test_published_tables_stay_readable_while_the_next_build_is_written(spark, write_feed, monkeypatch):
+    folder = write_feed(sale(1, "2025-01-01 09:00:00"))
+    in_use = model.publish_model(spark, folder)
+    folder = write_feed(sale(1, "2025-01-01 09:00:00"), sale(2, "2025-01-01 09:00:00"))
+    with monkeypatch.context() as patch:
+        patch.setattr(model, "_publish", lambda *_: 1 / 0)  # stopped before it is complete
+        with pytest.raises(ZeroDivisionError):
+            model.publish_model(spark, folder)
+    assert in_use.count() == 1
+    assert model.publish_model(spark, folder).count() == 2
+    assert in_use.count() == 1
+
+
+def test_feeds_of_many_files_are_checked_by_spark(spark, write_feed, monkeypatch):
+    states = lambda folder: model.feed_state(spark, f"{folder}/ticket_sales.parquet")
+    monkeypatch.setattr(model, "LISTED_DIRECTLY", 0)
+    folder = write_feed(sale(1, "2025-01-01 09:00:00"))
+    before = states(folder)
+    assert states(folder) == before
+    assert states(write_feed(sale(2, "2025-01-01 09:00:00"))) != before
+
+
 def test_feed_without_valid_sale(spark, write_feed):
     folder = write_feed(sale(1, "2025-01-01 09:00:00", Departure_Time="9:5"))
     assert model.publish_model(spark, folder).collect() == []

@@ -15,19 +15,21 @@ lineage:
 
 The model of a feed is published at one fixed place.  Report queries reach it
 through ``load_model``: it reads the published tables, in later sessions too,
-and builds them anew only when the feed's files have changed.  The record that
-makes a build readable is withdrawn first and written last, so an unfinished
-build is never read, and the next run overwrites it.
+and builds them anew only when the feed's files have changed.  Builds take turns
+between two folders, and a build is recorded as published when it is complete.  So an
+unfinished build is never read, and sessions that read the published tables can go on
+while the next build is written.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import threading
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -122,33 +124,59 @@ def build_model(feed: DataFrame, out_dir: str | None) -> Model:
 TABLES = {
     "current": "current_sales", "quarantine": "quarantine", "routes": "routes", "trips": "trips", "transactions": "transactions",
 }
-PUBLISHED_SCHEMA = "feed string, name string, columns string"
+PUBLISHED_SCHEMA = "build long, feed string, name string, columns string"
+#: A feed of more files is listed by a Spark job.
+LISTED_DIRECTLY = 500
+
+
+def _few_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]] | None:
+    """Path, time of change and length of every file, or None if there are many."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        if len(found) == LISTED_DIRECTLY:
+            return None
+        file = files.next()
+        found.append((file.getPath().toString(), file.getModificationTime(), file.getLen()))
+    return sorted(found)
 
 
 def feed_state(spark: SparkSession, path: str) -> str:
     """Changes when a file of the feed is added, removed or rewritten; reads no file."""
+    few = _few_files(spark, path)
+    if few is not None:
+        return hashlib.sha256(json.dumps(few).encode()).hexdigest()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     each = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
     return "-".join(str(x) for x in files.agg(F.count(F.lit(1)), F.sum(each)).first())
 
 
-def _publish(spark: SparkSession, out_dir: str, rows: list[tuple[str, str, str]]) -> None:
-    spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{out_dir}/published")
+def _build_dir(out_dir: str, build: int) -> str:
+    return f"{out_dir}/{'even' if build % 2 == 0 else 'odd'}"
+
 
+def _publish(model: Model, out_dir: str, build: int, state: str) -> None:
+    rows = [(build, state, name, getattr(model, name).schema.json()) for name in TABLES]
+    model.spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").json(f"{out_dir}/published")
 
-def published_model(spark: SparkSession, out_dir: str, state: str) -> Model | None:
-    """The model at ``out_dir`` if it is complete and was built from the feed in this state."""
+
+def _last_published(spark: SparkSession, out_dir: str) -> list[Row]:
+    """One row for each table of the last complete build; none before the first."""
     try:
-        rows = spark.read.schema(PUBLISHED_SCHEMA).json(f"{out_dir}/published").filter(F.col("feed") == state).collect()
+        records = spark.read.schema(PUBLISHED_SCHEMA).json(f"{out_dir}/published")
     except AnalysisException:
-        return None
-    if {row["name"] for row in rows} != set(TABLES):
-        return None
-    found = {}
+        return []
+    rows = records.filter("build is not null").orderBy(F.desc("build")).limit(len(TABLES)).collect()
+    return [row for row in rows if row["build"] == rows[0]["build"]]
+
+
+def _read_build(spark: SparkSession, out_dir: str, rows: list[Row]) -> Model:
+    folder, found = _build_dir(out_dir, rows[0]["build"]), {}
     for row in rows:
         schema = T.StructType.fromJson(json.loads(row["columns"]))
-        found[row["name"]] = spark.read.schema(schema).parquet(f"{out_dir}/{TABLES[row['name']]}").select(*schema.names)
-    return Model(**found, location=out_dir)
+        found[row["name"]] = spark.read.schema(schema).parquet(f"{folder}/{TABLES[row['name']]}").select(*schema.names)
+    return Model(**found, location=folder)
 
 
 _LOCK = threading.Lock()
@@ -164,13 +192,15 @@ def load_model(spark: SparkSession, tables_dir: str) -> Model:
         if known == state:
             return model
         out_dir = store_dir(spark, "trackside-model", tables_dir)
-        model = published_model(spark, out_dir, state) if out_dir else None
-        if model is None:
-            if out_dir:
-                _publish(spark, out_dir, [])
-            model = build_model(read_sales(spark, tables_dir), out_dir)
-            if out_dir:
-                _publish(spark, out_dir, [(state, name, getattr(model, name).schema.json()) for name in TABLES])
+        published = _last_published(spark, out_dir) if out_dir else []
+        if published and published[0]["feed"] == state:
+            model = _read_build(spark, out_dir, published)
+        elif out_dir:
+            build = published[0]["build"] + 1 if published else 0
+            model = build_model(read_sales(spark, tables_dir), _build_dir(out_dir, build))
+            _publish(model, out_dir, build, state)
+        else:
+            model = build_model(read_sales(spark, tables_dir), None)
         _MODELS[key] = (state, model)
         return model
 
