@@ -134,6 +134,18 @@ def test_single_boundaries_are_selected():
     assert [boundaries[i] for i in range(1000)] == boundaries.all(1000).tolist() == values.tolist()
 
 
+def test_document_ids_take_few_bits_each(spark, table):
+    doc_ids = np.cumsum(np.random.default_rng(1).integers(0, 9, 1000)) - 700
+    content = token_store.write_file(doc_ids.tolist(), [b"\x01\x00"] * 1000, 2)
+    stored = token_store.TokenFile(content)
+    assert [stored.doc_id(i) for i in range(1000)] == [doc_id for doc_id, _, _ in stored] == doc_ids.tolist()
+    assert len(content) < 1000 * 2 + 1000 + 200  # 8 bits for a document's id and end together
+    far_apart = [-(2**63) + 1, -5, 0, 0, 2**63 - 1]
+    files = token_store.write_token_files(table(*[(doc_id, "x") for doc_id in far_apart], (None, "x")), VOCABULARIES[0])
+    found = sorted(token_store.read_documents(files).collect(), key=lambda row: row.start)
+    assert [row.doc_id for row in found] == [None, *far_apart]
+
+
 def test_packing_places_every_id_once(table):
     documents = table(*enumerate(ODD_TEXTS * 3), (None, "x"))
     rows = packing.pack_documents(documents, VOCABULARIES[1], keep_ids=True).collect()

@@ -6,11 +6,12 @@ Elias-Fano form: the low bits of each number in a packed array, and the high par
 as a bit string in which the i-th set bit stands at place high(i) + i.  That takes
 about 2 + log2(ids per document) bits each, and any single boundary can be read
 through a sample of places of set bits (a select structure), without unpacking
-the others.
+the others.  The doc_ids ascend too, and are kept the same way, counted from the first.
 
 A file holds, little-endian: the mark TOKENIDS, the number of documents, the number
-of ids, bytes per id, low bits per boundary (64-bit integers), then the parts, each
-preceded by its length in bytes: doc_ids, low bits, high bits, select samples, ids.
+of ids, bytes per id, low bits per boundary, low bits per doc_id, the first doc_id
+(64-bit integers), then the parts, each preceded by its length in bytes: low bits, high
+bits and select samples of the boundaries, the same of the doc_ids, and the ids.
 
 Spark sorts the documents, encodes each partition as a series of files of bounded
 size, and commits them as binary values of a Parquet table; so a repeated or lost
@@ -44,6 +45,8 @@ FILE_IDS = 4_000_000
 #: Every so many boundaries, the place of the set bit is stored.
 SAMPLED = 64
 NO_ID = -(2**63)
+#: The doc_ids of one file differ by less.
+ID_RANGE = 2**62
 
 
 class Boundaries:
@@ -91,11 +94,12 @@ class Boundaries:
 
 
 def write_file(doc_ids: list[int], documents: list[bytes], width: int) -> bytes:
-    """One file of documents, given as the bytes of their ids."""
+    """One file of documents in ascending order of doc_id, given as the bytes of their ids."""
     ends = np.cumsum([len(ids) // width for ids in documents], dtype=np.int64)
     low_bits, *boundaries = Boundaries.encode(ends)
-    parts = [np.array(doc_ids, "<i8").tobytes(), *boundaries, b"".join(documents)]
-    head = MARK + struct.pack("<4Q", len(documents), int(ends[-1]), width, low_bits)
+    id_bits, *numbers = Boundaries.encode(np.array(doc_ids, np.int64) - doc_ids[0])
+    parts = [*boundaries, *numbers, b"".join(documents)]
+    head = MARK + struct.pack("<5Qq", len(documents), int(ends[-1]), width, low_bits, id_bits, doc_ids[0])
     return head + b"".join(struct.pack("<Q", len(part)) + part for part in parts)
 
 
@@ -105,15 +109,18 @@ class TokenFile:
     def __init__(self, content: bytes):
         if content[:8] != MARK:
             raise ValueError("not a file of token ids")
-        self.n_documents, self.n_ids, self.width, low_bits = struct.unpack_from("<4Q", content, 8)
-        parts, at = [], 40
-        for _ in range(5):
+        self.n_documents, self.n_ids, self.width, low_bits, id_bits, self.first_id = struct.unpack_from("<5Qq", content, 8)
+        parts, at = [], 56
+        for _ in range(7):
             (length,) = struct.unpack_from("<Q", content, at)
             parts.append(memoryview(content)[at + 8 : at + 8 + length])
             at += 8 + length
-        self.doc_ids = np.frombuffer(parts[0], "<i8")
-        self.ends = Boundaries(low_bits, *parts[1:4])
-        self.ids = np.frombuffer(parts[4], f"<u{self.width}")
+        self.ends = Boundaries(low_bits, *parts[:3])
+        self.id_steps = Boundaries(id_bits, *parts[3:6])
+        self.ids = np.frombuffer(parts[6], f"<u{self.width}")
+
+    def doc_id(self, i: int) -> int:
+        return self.first_id + int(self.id_steps[i])
 
     def __getitem__(self, i: int) -> np.ndarray:
         return self.ids[self.ends[i - 1] if i else 0 : self.ends[i]]
@@ -121,7 +128,8 @@ class TokenFile:
     def __iter__(self) -> Iterator[tuple[int, int, np.ndarray]]:
         """(doc_id, start, ids) of every document in order."""
         ends = self.ends.all(self.n_documents).tolist()
-        for doc_id, start, end in zip(self.doc_ids.tolist(), [0, *ends], ends):
+        doc_ids = (self.first_id + self.id_steps.all(self.n_documents)).tolist()
+        for doc_id, start, end in zip(doc_ids, [0, *ends], ends):
             yield doc_id, start, self.ids[start:end]
 
 
@@ -138,7 +146,10 @@ def write_token_files(documents: DataFrame, vocabulary_path: str, end_id: int =
             return pd.DataFrame([(part, number, len(texts), held, content)], columns=columns)
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"])):
+            for doc_id, ids in zip(batch["doc_id"].tolist(), encoder.encode(batch["text"])):
+                if doc_ids and doc_id - doc_ids[0] >= ID_RANGE:
+                    yield close()
+                    doc_ids, texts, held, number = [], [], 0, number + 1
                 doc_ids.append(doc_id)
                 texts.append(ids)
                 held += len(ids) // width
