@@ -14,8 +14,9 @@ seen once always has one table, so sweeps pass over the other pairs only.
 Probabilities are averaged over the sampled seatings.
 
 Scoring looks up the `FREQUENT` most frequent words and `FREQUENT_PAIRS` pairs in each
-task, from tables of that bounded size, and joins only the rest with the model.  So no
-word or pair is frequent enough to overload a join.
+task, from tables of that bounded size.  Other pairs are joined with the model by one
+key, and only rare words are joined with the table of words.  So no word or pair is
+frequent enough to overload a join.
 
 Defined cases: a null or empty text is the end token alone; repeated documents are
 scored once per row; without training documents every word is unknown, and all
@@ -68,8 +69,15 @@ def in_context(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each pair of keys."""
-    return (context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)).view(np.int64)
+    """One 64-bit key for each pair of keys: the context's with the word's, turned by 21 bits."""
+    bits = word.view(np.uint64)
+    return (context.view(np.uint64) ^ (bits << np.uint64(21) | bits >> np.uint64(43))).view(np.int64)
+
+
+def pair_key() -> Column:
+    """The same from the columns `context` and `word`."""
+    turned = F.shiftleft("word", 21).bitwiseOR(F.shiftrightunsigned("word", 43))
+    return F.col("context").bitwiseXOR(turned)
 
 
 def count_pairs(texts: DataFrame) -> DataFrame:
@@ -205,7 +213,7 @@ def _with_entry(rows: DataFrame, key: str, words: DataFrame, frequent: DataFrame
     far = words.select(F.col("word").alias("far_key"), entry.alias("far"))
     rows = rows.join(F.broadcast(near), F.col(key) == F.col("near_key"), "left")
     # Rows that have their entry are spread evenly.
-    rows = rows.withColumn("sought", F.when(F.col("near").isNull() & F.col(key).isNotNull(), F.col(key)).otherwise(F.xxhash64("doc_id", "text_hash", "word", "context")))
+    rows = rows.withColumn("sought", F.when(F.col("near").isNull() & F.col(key).isNotNull(), F.col(key)).otherwise(F.xxhash64("doc_id", "text_hash", "key")))
     rows = rows.join(far, F.col("sought") == F.col("far_key"), "left")
     found = F.coalesce("near", F.when(F.col("sought") == F.col(key), F.col("far")))
     return rows.withColumn(f"its_{key}", found).drop("near_key", "near", "far_key", "far", "sought")
@@ -229,52 +237,69 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         keys[order], np.asarray(whole(top, "mass"), float)[order],
     ))
     smoothed = model.n_tokens + 0.5 * (model.n_words + 1)
+    sums = pa.struct([("texts", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
+    sums_type = "struct<texts: long, n_tokens: long, n_known: long, base: double, score: double>"
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row of sums for each text, and one for each pair of frequent words that is not frequent itself."""
         words, counts, parents, to_parent, pairs, mass = shared.value
         for batch in batches:
             word, context, text = in_context(batch.column("text").to_pylist())
-            (i, has_word), (u, has_context), (pair, has_pair) = _at(words, word), _at(words, context), _at(pairs, pair_keys(context, word))
-            known = has_word & has_context & has_pair
-            i, u, pair, of = i[known], u[known], pair[known], text[known]
-            probability = mass[pair] / (STRENGTH + counts[u]) + (parents[i] * to_parent[u]).mean(axis=1)
+            keys = pair_keys(context, word)
+            (i, has_word), (u, has_context), (pair, has_pair) = _at(words, word), _at(words, context), _at(pairs, keys)
+            listed = has_word & has_context
+            i, u, pair, has_pair, of = i[listed], u[listed], pair[listed], has_pair[listed], text[listed]
+            weight = STRENGTH + counts[u]
+            rest = (parents[i] * to_parent[u]).mean(axis=1) * weight
+            score = -np.log10(weight)
+            score[has_pair] += np.log10(mass[pair[has_pair]] + rest[has_pair])
             total = lambda values: np.bincount(of, values, len(batch)).astype(float)
-            rest = np.flatnonzero(~known)
-            ends = np.searchsorted(text[rest], np.arange(len(batch) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "n_tokens": np.bincount(text, minlength=len(batch)),
-                "n_known": np.bincount(of, minlength=len(batch)), "base": total(np.log10((counts[i] + 0.5) / smoothed)), "score": total(np.log10(probability)),
-                "words": pa.ListArray.from_arrays(ends, word[rest]), "contexts": pa.ListArray.from_arrays(ends, context[rest]),
-            })
-
-    found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        look_up,
-        "doc_id long, text_hash long, n_tokens long, n_known long, base double, score double, words array<long>, contexts array<long>",
-    )
-    # One row for each word that is left, or one without; the first carries the text's sums.
-    rows = found.select("*", F.posexplode_outer(F.arrays_zip("words", "contexts")).alias("place", "left"))
-    first = F.coalesce("place", F.lit(0)) == 0
-    sums = ["n_tokens", "n_known", "base", "score"]
-    rows = rows.select(
-        "doc_id", "text_hash", first.alias("first"), *[F.when(first, F.col(name)).alias(name) for name in sums],
-        F.col("left.words").alias("word"), F.col("left.contexts").alias("context"),
-    )
-    pairs = model.pairs.select(F.col("context").alias("pair_context"), F.col("word").alias("pair_word"), "mass")
-    rows = rows.join(pairs, (F.col("context") == F.col("pair_context")) & (F.col("word") == F.col("pair_word")), "left").drop("pair_context", "pair_word")
+            found = [
+                np.ones(len(batch), np.int64), np.bincount(text, minlength=len(batch)), np.bincount(of, minlength=len(batch)),
+                total(np.log10((counts[i] + 0.5) / smoothed)), total(score),
+            ]
+            ids, hashes = batch.column("doc_id"), batch.column("text_hash")
+            # Texts have no pair to join; their own keys spread them.
+            spread = hashes.to_numpy() ^ ids.fill_null(0).to_numpy()
+            columns = [ids, hashes, pa.array(spread), pa.nulls(len(batch), pa.float64()), pa.StructArray.from_arrays(list(map(pa.array, found)), fields=list(sums))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "key", "rest", "sums"])
+            of = pa.array(of[~has_pair])
+            columns = [ids.take(of), hashes.take(of), pa.array(keys[listed][~has_pair]), pa.array(rest[~has_pair]), pa.nulls(len(of), sums)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "key", "rest", "sums"])
+
+    def look_up_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each token that is rare or follows a rare one."""
+        words = shared.value[0]
+        for batch in batches:
+            word, context, text = in_context(batch.column("text").to_pylist())
+            rare = ~(_at(words, word)[1] & _at(words, context)[1])
+            word, context, of = word[rare], context[rare], pa.array(text[rare])
+            columns = [batch.column("doc_id").take(of), batch.column("text_hash").take(of), *map(pa.array, (pair_keys(context, word), word, context))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "key", "word", "context"])
+
+    # Texts are split twice, which costs less than to carry all tokens through the joins that only rare ones need.
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    rare = texts.mapInArrow(look_up_rare, "doc_id long, text_hash long, key long, word long, context long")
     for key in ("word", "context"):
-        rows = _with_entry(rows, key, model.words, frequent)
-
+        rare = _with_entry(rare, key, model.words, frequent)
     seen = F.coalesce("its_word.n", F.lit(0))
-    own = F.coalesce(F.col("mass") / (STRENGTH + F.col("its_context.n")), F.lit(0.0))
+    weight = STRENGTH + F.coalesce("its_context.n", F.lit(0))
     # A context never seen leaves all to the parent.
     through = sum(
         F.coalesce(F.col("its_context.to_parent")[i], F.lit(1.0)) * F.coalesce(F.col("its_word.parents")[i], F.lit(float(unseen)))
         for i, unseen in enumerate(model.unseen)
     ) / SAMPLES
-    add = lambda name, value: F.sum(F.coalesce(name, F.lit(0)) + F.when(F.col("word").isNotNull(), value).otherwise(0)).alias(name)
+    none = F.lit(0).cast("long")
+    of_token = F.struct(none, none, (seen > 0).cast("long"), F.log10((seen + 0.5) / smoothed), -F.log10(weight)).cast(sums_type)
+    rare = rare.select("doc_id", "text_hash", "key", (through * weight).alias("rest"), of_token.alias("sums"))
+
+    rows = texts.mapInArrow(look_up, f"doc_id long, text_hash long, key long, rest double, sums {sums_type}").unionByName(rare)
+    rows = rows.join(model.pairs.select(pair_key().alias("pair"), "mass"), F.col("key") == F.col("pair"), "left")
+    summed = lambda name: F.sum(F.coalesce(f"sums.{name}", F.lit(0)))
+    of_pair = F.when(F.col("rest").isNotNull(), F.log10(F.coalesce("mass", F.lit(0.0)) + F.col("rest"))).otherwise(0.0)
     per_text = rows.groupBy("doc_id", "text_hash").agg(
-        F.count_if("first").alias("rows"), F.sum("n_tokens").alias("n_tokens"), add("n_known", (seen > 0).cast("long")),
-        add("base", F.log10((seen + 0.5) / smoothed)), add("score", F.log10(own + through)),
+        summed("texts").alias("rows"), *[summed(name).alias(name) for name in ("n_tokens", "n_known", "base")],
+        (summed("score") + F.sum(of_pair)).alias("score"),
     )
     # Equal rows have been summed together.
     each = lambda name: (F.col(name) / F.col("rows")).alias(name)
