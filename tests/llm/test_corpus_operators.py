@@ -31,7 +31,7 @@ from trackside.llm import (
 from trackside.llm.lexicon_trie import LexiconTrie
 
 VOCABULARIES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json")]
-ODD_TEXTS = [None, "", " ", "a   b\n  c's  ", "one  <|endoftext|>two <|endoftext|>", "<|endoftext|", "\n\n a \n b", "É ẞ ΑΣ, x.,  z!?  \n ", prose(1, 9000)]
+ODD_TEXTS = [None, "", " ", "a   b\n  c's  ", "one  <|endoftext|>two <|endoftext|>", "<|endoftext|", "\n\n a \n b", "É ẞ ΑΣ, x.,  z!?  \n ", "9_vİ. don't\nDON'T ÷x² _a_1\x85b e\u0301", prose(1, 9000)]
 
 
 def test_passages_of_items(spark, table):
