@@ -5,8 +5,10 @@ re-sends with a later ``Loaded_At``.  The current record of a sale is its
 row with the greatest ``Loaded_At``; exact copies count once, and two
 differing rows tied on that greatest ``Loaded_At`` make the sale a conflict.
 
-The work is two aggregations, both with map-side partial aggregation, so a
-sale re-sent very many times never lands whole in one task:
+Most sales are delivered once, and such a row is the current record as it
+stands.  So the keys are counted first, and only rows whose key may be repeated
+are shuffled.  For these the work is two aggregations, both with map-side partial
+aggregation, so a sale re-sent very many times never lands whole in one task:
 
 1. ``distinct()`` over whole rows collapses exact copies before the shuffle;
 2. ``groupBy(Transaction_ID)`` keeps, per sale, the greatest and the smallest
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions import rules
+from trackside.operators.screen import may_match, repeated_slots, surely_apart
 from trackside.sources.feed import SALES_SCHEMA
 
 KEY = "Transaction_ID"
@@ -60,12 +63,21 @@ def summarise(grouped: DataFrame) -> DataFrame:
     )
 
 
-def latest_records(feed: DataFrame) -> DataFrame:
+def merged_records(rows: DataFrame) -> DataFrame:
     """One row per Transaction_ID: its current content, Loaded_At, conflict flag and row_count."""
-    distinct_rows = feed.select(KEY, LOADED, *CONTENT_COLS).distinct()
+    distinct_rows = rows.select(KEY, LOADED, *CONTENT_COLS).distinct()
     return summarise(distinct_rows.groupBy(KEY).agg(*record_aggregates()))
 
 
+def latest_records(feed: DataFrame) -> DataFrame:
+    """The same as ``merged_records``, for a feed that can be read several times and repeats few of its sales."""
+    repeated = repeated_slots(feed, KEY)
+    once = surely_apart(feed, repeated, KEY).select(
+        KEY, LOADED, F.lit(False).alias("conflict"), F.lit(1).cast("long").alias("row_count"), *CONTENT_COLS
+    )
+    return once.unionByName(merged_records(may_match(feed, repeated, KEY)))
+
+
 def invalid_reason(conflict: Column | None = None) -> Column:
     """First failed check of a current record, or null when it is valid."""
     checks = [
