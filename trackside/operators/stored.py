@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 PART = "part"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+#: A task that meets more partitions sorts what is left of its rows.
+MOST_OPEN_FILES = 24
 MARK = StructField("marks_part", BooleanType())
 
 
@@ -39,8 +42,14 @@ def overwrite_parts(rows: DataFrame, path: str, parts: Collection[str]) -> None:
     """Puts ``rows`` (with ``part``) in the place of these partitions; they may be read from there themselves."""
     marks = rows.sparkSession.createDataFrame([(part, True) for part in parts], f"{PART} string, {MARK.name} boolean")
     marked = rows.withColumn(MARK.name, F.lit(False)).unionByName(marks, allowMissingColumns=True)
-    # A few files for each partition, also if one holds a large share of the rows.
-    marked.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path)
+    # Each task keeps a file open for every partition it meets, so the rows are neither shuffled nor sorted to be written.
+    conf = rows.sparkSession.conf
+    before = conf.get(OPEN_FILES, None)
+    conf.set(OPEN_FILES, str(MOST_OPEN_FILES))
+    try:
+        marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path)
+    finally:
+        conf.unset(OPEN_FILES) if before is None else conf.set(OPEN_FILES, before)
 
 
 def _contents(rows: DataFrame) -> dict[str, tuple]:
@@ -54,8 +63,12 @@ def store_changes(rows: DataFrame, path: str) -> list[str]:
     """Makes the table at ``path`` equal to ``rows`` (with ``part``); returns the partitions that had to be written."""
     schema = StructType([field for field in rows.schema.fields if field.name != PART])
     stored = read_stored(rows.sparkSession, path, schema)
-    new, old = _contents(rows), {} if stored is None else _contents(stored)
+    if stored is None:
+        parts = sorted(row[PART] for row in rows.select(PART).distinct().collect())
+        overwrite_parts(rows, path, parts or [""])
+        return parts
+    new, old = _contents(rows), _contents(stored)
     changed = sorted(part for part in new.keys() | old.keys() if new.get(part) != old.get(part))
-    if changed or stored is None:
-        overwrite_parts(rows.filter(F.col(PART).isin(changed)), path, changed or [""])
+    if changed:
+        overwrite_parts(rows.filter(F.col(PART).isin(changed)), path, changed)
     return changed
