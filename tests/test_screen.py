@@ -1,4 +1,4 @@
-"""Only sales that meet others of their key are merged; the rest is carried over.
+"""Only sales that meet others of their key are joined and merged; the rest is carried over.
 
 All sales below are made up for the tests.
 """
@@ -11,6 +11,7 @@ import pytest
 
 from trackside.operators import current
 from trackside.operators.screen import may_match, repeated_slots, slots_of, surely_apart
+from trackside.plans import incremental
 from trackside.sources.feed import SALES_SCHEMA
 
 
@@ -29,7 +30,8 @@ def merged(monkeypatch):
         counts.append(rows.count())
         return merge(rows)
 
-    monkeypatch.setattr(current, "merged_records", counted)
+    for module in (current, incremental):
+        monkeypatch.setattr(module, "merged_records", counted)
     return counts
 
 
@@ -48,3 +50,11 @@ def test_only_repeated_deliveries_are_merged(spark, merged):
     found = {r["Transaction_ID"]: (r["Refund_Request"], r["row_count"], r["conflict"]) for r in current.latest_records(feed).collect()}
     assert found == {f"K{i}": ("No", 1, False) for i in range(200)} | {"K7": ("Yes", 2, False)}
     assert merged == [2]
+
+
+def test_upsert_merges_only_sales_that_are_stored_already(spark, merged):
+    stored = incremental.upsert(None, sales(spark, [f"K{i}" for i in range(100)]))
+    after = incremental.upsert(stored, sales(spark, ["K7", "N1"], 2, Refund_Request="Yes"))
+    found = {r["Transaction_ID"]: (r["Refund_Request"], r["status"]) for r in after.collect()}
+    assert found == {f"K{i}": ("No", "ok") for i in range(100)} | {"K7": ("Yes", "ok"), "N1": ("Yes", "ok")}
+    assert merged == [0, 2]

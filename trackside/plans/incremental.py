@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from trackside.operators.current import KEY, LOADED, latest_records
+from trackside.operators.current import KEY, LOADED, latest_records, merged_records
+from trackside.operators.screen import may_match, repeated_slots, slots_of, surely_apart
 from trackside.operators.stored import PART, month_part, overwrite_parts, read_stored
 from trackside.operators.written import written
 from trackside.plans.model_sql import GREATEST_CONTENT_ORDER, MODEL_SQL
@@ -65,13 +66,17 @@ def upsert(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         return merged.select(
             *RAW_COLUMNS, F.when(F.col("conflict"), "conflict").otherwise("ok").alias("status")
         )
-    # Only sales named in the batch can change; the rest is carried over as it
-    # is, without being aggregated again.
+    # A sale that stands in one row of both together is either carried over as it
+    # is or new; only the others are joined and aggregated.
+    repeated = repeated_slots(stored.select(KEY).unionByName(incoming.select(KEY)), KEY)
+    carried = surely_apart(stored, repeated, KEY).select(*STORE_COLUMNS)
+    new = surely_apart(incoming, repeated, KEY).withColumn("status", F.lit("ok"))
+    stored, incoming = may_match(stored, repeated, KEY), may_match(incoming, repeated, KEY)
     touched = incoming.select(KEY).distinct()
     untouched = stored.join(touched, on=KEY, how="left_anti").select(*STORE_COLUMNS)
     affected = stored.join(touched, on=KEY, how="left_semi")
     kept = affected.select(KEY, F.col(LOADED).alias("_old_loaded"), F.col("status").alias("_old_status"))
-    merged = latest_records(affected.select(*RAW_COLUMNS).unionByName(incoming))
+    merged = merged_records(affected.select(*RAW_COLUMNS).unionByName(incoming))
     still_conflict = (F.col("_old_status") == "conflict") & (F.col("_old_loaded") == F.col(LOADED))
     updated = merged.join(kept, on=KEY, how="left").select(
         *RAW_COLUMNS,
@@ -79,7 +84,7 @@ def upsert(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         .otherwise("ok")
         .alias("status"),
     )
-    return untouched.unionByName(updated)
+    return carried.unionByName(new).unionByName(untouched).unionByName(updated)
 
 
 def stored_sales(spark: SparkSession, store_root: str) -> DataFrame | None:
@@ -92,7 +97,8 @@ def merged_parts(stored: DataFrame | None, batch: DataFrame, date: str) -> tuple
     month = month_part(F.col(date))
     parts = batch.select(month)
     if stored is not None:
-        parts = parts.unionByName(stored.join(batch.select(KEY), on=KEY, how="left_semi").select(PART))
+        named = may_match(stored, slots_of(batch, KEY), KEY)
+        parts = parts.unionByName(named.join(batch.select(KEY), on=KEY, how="left_semi").select(PART))
     parts = sorted(row[PART] for row in parts.distinct().collect())
     if stored is not None:
         stored = stored.filter(F.col(PART).isin(parts))
