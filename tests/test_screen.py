@@ -1,6 +1,6 @@
 """Only sales that meet others of their key are joined and merged; the rest is carried over.
 
-All sales below are made up for the tests.
+All sales and amendments below are made up for the tests.
 """
 
 from __future__ import annotations
@@ -8,10 +8,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql.types import TimestampType
 
 from trackside.operators import current
 from trackside.operators.screen import may_match, repeated_slots, slots_of, surely_apart
-from trackside.plans import incremental
+from trackside.plans import amendments, incremental
 from trackside.sources.feed import SALES_SCHEMA
 
 
@@ -58,3 +59,16 @@ def test_upsert_merges_only_sales_that_are_stored_already(spark, merged):
     found = {r["Transaction_ID"]: (r["Refund_Request"], r["status"]) for r in after.collect()}
     assert found == {f"K{i}": ("No", "ok") for i in range(100)} | {"K7": ("Yes", "ok"), "N1": ("Yes", "ok")}
     assert merged == [0, 2]
+
+
+def test_only_amended_sales_are_joined_with_amendments(spark, monkeypatch):
+    joined, correct = [], amendments.corrections_by_sale
+    monkeypatch.setattr(amendments, "corrections_by_sale", lambda rows, changes: joined.append(rows.count()) or correct(rows, changes))
+    changes = spark.createDataFrame(
+        [(1, "K7", dt.datetime(2025, 1, 2), "Refund_Request", "Yes", "desk")],
+        "amendment_id long, Transaction_ID string, Amended_At timestamp, Field string, New_Value string, Source string",
+    )
+    after = amendments.apply_amendments(sales(spark, [f"K{i}" for i in range(100)]), changes)
+    found = {r["Transaction_ID"]: (r["Refund_Request"], r["amended_fields"]) for r in after.collect()}
+    assert found == {f"K{i}": ("No", 0) for i in range(100)} | {"K7": ("Yes", 1)}
+    assert joined == [1] and after.schema["last_amended_at"].dataType == TimestampType()

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.operators.current import KEY
+from trackside.operators.screen import may_match, slots_of, surely_apart
 from trackside.operators.stored import PART, month_part, read_stored, store_changes
 from trackside.plans.model import load_model
 from trackside.plans.model_sql import GREATEST_CONTENT_ORDER, MODEL_SQL
@@ -60,15 +61,22 @@ def corrected_field(field: str) -> Column:
 
 def apply_amendments(current: DataFrame, amendments: DataFrame) -> DataFrame:
     """Current records with corrected fields, ``amended_fields`` and ``last_amended_at``."""
-    merged = current.join(corrections_by_sale(current, amendments), on=KEY, how="left")
+    named = slots_of(amendments, KEY)
+    touched = may_match(current, named, KEY)
+    merged = touched.join(corrections_by_sale(touched, amendments), on=KEY, how="left")
     fixed = [corrected_field(f).alias(f) for f in AMENDABLE_FIELDS]
     others = [c for c in current.columns if c not in AMENDABLE_FIELDS]
-    return merged.select(
+    corrected = merged.select(
         *others,
         *fixed,
         F.coalesce(F.col("amended_fields"), F.lit(0)).alias("amended_fields"),
         "last_amended_at",
     )
+    return corrected.unionByName(
+        surely_apart(current, named, KEY).select(
+            *others, *AMENDABLE_FIELDS, F.lit(0).alias("amended_fields"), F.lit(None).cast("timestamp").alias("last_amended_at")
+        )
+    )
 
 
 def orphans_of(current: DataFrame, amendments: DataFrame) -> DataFrame:
@@ -76,7 +84,7 @@ def orphans_of(current: DataFrame, amendments: DataFrame) -> DataFrame:
     return (
         amendments.select(*AMENDMENT_COLUMNS)
         .distinct()
-        .join(current.select(KEY), on=KEY, how="left_anti")
+        .join(may_match(current, slots_of(amendments, KEY), KEY).select(KEY), on=KEY, how="left_anti")
         .select(*AMENDMENT_COLUMNS)
     )
 
@@ -104,9 +112,7 @@ def apply_sale_amendments(spark: SparkSession, tables_dir: str, out_dir: str | N
     for name, rows, day in (
         ("sales", corrected, F.col("Date_of_Purchase")), ("rejected_amendments", orphans_of(current, amendments), F.col("Amended_At").cast("string")),
     ):
-        rows = rows.withColumn(PART, month_part(day)).persist()
-        store_changes(rows, f"{out_dir}/{name}")
-        rows.unpersist()
+        store_changes(rows.withColumn(PART, month_part(day)), f"{out_dir}/{name}")
     return read_stored(spark, f"{out_dir}/sales", corrected.schema).select(*result_cols)
 
 
