@@ -74,26 +74,40 @@ def enrich_sales(df: DataFrame) -> DataFrame:
 
     Expects validated dates and departure/arrival times; an actual arrival
     that is not a real time counts as unknown.
+
+    Each step only names columns of the step before.  So every clock time is
+    parsed once per sale, and the code that Spark generates stays short enough
+    for the JVM to compile.
     """
-    dep = rules.seconds_of_day("Departure_Time")
-    sched = rules.rollover(rules.seconds_of_day("Arrival_Time"), dep)
-    actual = rules.seconds_of_day("Actual_Arrival_Time")
-    status = F.col("Journey_Status")
-    out = (
-        df.withColumn("Arrival_Station", F.col("Arrival_Destination"))
-        .withColumn("Date_of_Purchase", F.to_date("Date_of_Purchase", "yyyy-MM-dd"))
-        .withColumn("Date_of_Journey", F.to_date("Date_of_Journey", "yyyy-MM-dd"))
-        .withColumn("Journey_Duration_Minutes", ((sched - dep) / F.lit(60.0)).cast("double"))
-        .withColumn("Delay_Minutes", rules.delay_minutes(status, dep, sched, actual).cast("double"))
-        .withColumn("Peak_Category", rules.peak_category(dep))
-    )
-    out = out.withColumn(
-        "Refunded_Amount",
-        rules.refunded_amount(
-            status, F.col("Refund_Request"), F.col("Ticket_Type"), F.col("Delay_Minutes"), F.col("Price")
-        ),
+    departs, status = F.col("_departs"), F.col("Journey_Status")
+    return (
+        df.withColumns(
+            {
+                "_departs": rules.seconds_of_day("Departure_Time"),
+                "_arrives": rules.seconds_of_day("Arrival_Time"),
+                "_arrived": rules.seconds_of_day("Actual_Arrival_Time"),
+            }
+        )
+        .withColumn("_scheduled", rules.rollover(F.col("_arrives"), departs))
+        .withColumns(
+            {
+                "Arrival_Station": F.col("Arrival_Destination"),
+                "Date_of_Purchase": F.to_date("Date_of_Purchase", "yyyy-MM-dd"),
+                "Date_of_Journey": F.to_date("Date_of_Journey", "yyyy-MM-dd"),
+                "Journey_Duration_Minutes": ((F.col("_scheduled") - departs) / F.lit(60.0)).cast("double"),
+                "Delay_Minutes": rules.delay_minutes(status, departs, F.col("_scheduled"), F.col("_arrived")).cast("double"),
+                "Peak_Category": rules.peak_category(departs),
+            }
+        )
+        .withColumn(
+            "Refunded_Amount",
+            rules.refunded_amount(
+                status, F.col("Refund_Request"), F.col("Ticket_Type"), F.col("Delay_Minutes"), F.col("Price")
+            ),
+        )
+        .withColumn("Profit", (F.col("Price") - F.col("Refunded_Amount")).cast("decimal(15,4)"))
+        .drop("_departs", "_arrives", "_arrived", "_scheduled")
     )
-    return out.withColumn("Profit", (F.col("Price") - F.col("Refunded_Amount")).cast("decimal(15,4)"))
 
 
 def prepare_sales(valid_current: DataFrame) -> DataFrame:
