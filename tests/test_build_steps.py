@@ -1,4 +1,4 @@
-"""The steps of the model build stay cheap for large feeds: short generated code."""
+"""The steps of the model build stay cheap for large feeds: short generated code, no sort of whole sales."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from trackside.operators.enrich import prepare_sales
+from trackside.plans.model import build_model
 from trackside.sources.feed import SALES_SCHEMA
 
 COMPILED_UP_TO = 8000  # bytes of a method; the JVM interprets longer ones
@@ -31,3 +33,18 @@ def test_code_that_prepares_sales_is_short_enough_to_be_compiled(feed, capsys):
     prepare_sales(feed).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < COMPILED_UP_TO
+
+
+def test_sales_are_written_by_date_without_a_sort(feed, scratch, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def parquet(writer, path, *args, **options):
+        plans[path.rsplit("/", 1)[-1]] = writer._df._jdf.queryExecution().optimizedPlan().toString()
+        open_files = writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+        assert int(open_files) > 0 or not path.endswith("transactions")
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    model = build_model(feed, f"{scratch}/by-date")
+    assert "RebalancePartitions" in plans["transactions"] and "Sort" not in plans["transactions"]
+    assert model.transactions.count() == 30 and model.trips.count() == 6

@@ -8,7 +8,8 @@ replaced as well.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,18 +39,24 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return stored.filter(~F.col(MARK.name)).drop(MARK.name)
 
 
+@contextmanager
+def open_files(spark: SparkSession) -> Iterator[None]:
+    """Has each writing task keep a file open for every partition it meets, so it need not sort its rows."""
+    before = spark.conf.get(OPEN_FILES, None)
+    spark.conf.set(OPEN_FILES, str(MOST_OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES) if before is None else spark.conf.set(OPEN_FILES, before)
+
+
 def overwrite_parts(rows: DataFrame, path: str, parts: Collection[str]) -> None:
     """Puts ``rows`` (with ``part``) in the place of these partitions; they may be read from there themselves."""
     marks = rows.sparkSession.createDataFrame([(part, True) for part in parts], f"{PART} string, {MARK.name} boolean")
     marked = rows.withColumn(MARK.name, F.lit(False)).unionByName(marks, allowMissingColumns=True)
-    # Each task keeps a file open for every partition it meets, so the rows are neither shuffled nor sorted to be written.
-    conf = rows.sparkSession.conf
-    before = conf.get(OPEN_FILES, None)
-    conf.set(OPEN_FILES, str(MOST_OPEN_FILES))
-    try:
+    # The rows are neither shuffled nor sorted to be written.
+    with open_files(rows.sparkSession):
         marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path)
-    finally:
-        conf.unset(OPEN_FILES) if before is None else conf.set(OPEN_FILES, before)
 
 
 def _contents(rows: DataFrame) -> dict[str, tuple]:

@@ -37,6 +37,7 @@ from pyspark.sql.utils import AnalysisException
 from trackside.operators.current import KEY, checked_records
 from trackside.operators.enrich import TRANSACTION_COLUMNS, prepare_sales
 from trackside.operators.rollup import TRIP_KEYS, number_routes, number_trips, station_pairs, trip_aggregates
+from trackside.operators.stored import open_files
 from trackside.session import store_dir
 from trackside.sources.feed import SALES_TABLE, read_sales, table_path
 
@@ -65,14 +66,15 @@ def _materialise(df: DataFrame, path: str | None, partition_by: str | None = Non
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         kept.count()
         return kept
-    writer = df.write.mode("overwrite")
     if partition_by:
         # Rebalance on the partition column so each folder gets a few files of
         # the advisory size, instead of one small file per (task, value); a
         # value holding a large share of rows is split across several tasks.
-        df = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by)
-        writer = df.write.mode("overwrite").partitionBy(partition_by)
-    writer.parquet(path)
+        # A task then meets few values and need not sort its rows.
+        with open_files(df.sparkSession):
+            df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     # Read with the known schema: a table without rows may have no file to tell it.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
