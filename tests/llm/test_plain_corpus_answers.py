@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import corpus_pipeline
 import xxhash
@@ -76,6 +77,16 @@ def test_base_scores_equal_word_counts(table):
         assert math.isclose(row.base_score, expected, rel_tol=1e-9)
 
 
+def test_pairs_are_counted_in_one_row_for_each_part(table):
+    texts = odd_texts(5, 300)
+    expected = Counter(pair for text in texts for pair in pairwise([None, *blank_separated(text), None]))
+    pairs = language_model.count_pairs(table(*enumerate(texts)), 3)
+    assert sorted(row.part for row in pairs.collect()) == [0, 1, 2]
+    for repeated in (True, False):
+        found = [row.n for row in language_model.list_pairs(pairs, repeated).collect()]
+        assert sorted(found) == sorted(n for n in expected.values() if (n > 1) == repeated)
+
+
 def test_document_measures_equal_plain_counts():
     for text in odd_texts(4, 200):
         text = text or ""
