@@ -30,7 +30,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,8 @@ SETTLING, SAMPLES = 1, 2
 #: Tokens whose pairs a task counts together, and bytes of text for each part of the pairs.
 TOKENS_AT_ONCE = 3_000_000
 BYTES_PER_PART = 32_000_000
+#: Pairs are looked up in so many turns, each for its share of the parts, so that they are not all on disk at once.
+TURNS = 3
 #: Words are known by 64-bit hashes: polynomials over random values of their bytes.  The end of a text is the empty word.
 END_KEY = 0
 FACTOR = 0x9E3779B97F4A7C15
@@ -424,11 +426,11 @@ def _rows(rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([("part", pa.int32()), ("batch", pa.int64()), *[(name, pa.binary()) for name in names]]))
 
 
-def _dealt(name: str, batch: int, tokens: np.ndarray, keys: np.ndarray, parts: int) -> list[dict]:
-    """Tokens of a batch as a row for each part that their keys belong to."""
+def _dealt(name: str, batch: int, tokens: np.ndarray, keys: np.ndarray, parts: int, turn: int | None = None) -> list[dict]:
+    """Tokens of a batch as a row for each part that their keys belong to and that has its turn."""
     order = np.argsort(keys)
     tokens = tokens[order]
-    return [{"part": part, "batch": batch, name: packed(tokens[its])} for part, its in by_part(keys[order], parts)]
+    return [{"part": part, "batch": batch, name: packed(tokens[its])} for part, its in by_part(keys[order], parts) if turn in (None, part % TURNS)]
 
 
 def _sought_key(tokens: np.ndarray) -> np.ndarray:
@@ -464,8 +466,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     words = saved(pack_words(model.words.filter(F.col("n") <= least), parts), "rare-words")
     few_texts_at_once(spark)
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each batch of texts a row of their sums, and one for each part that has pairs of frequent words to look up."""
+    def look_up(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+        """For each batch of texts a row of their sums, and one for each part in turn that has pairs of frequent words to look up."""
         words, counts, parents, to_parent, pairs, mass = shared.value
         for number, batch in enumerate(batches):
             number += TaskContext.get().partitionId() << 32
@@ -475,15 +477,17 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
             weight = STRENGTH + counts[u]
             rest = (parents[i] * to_parent[u]).mean(axis=1) * weight
             pair, has_pair = _at(pairs, keys)
-            score = -np.log10(weight)
-            score[has_pair] += np.log10(mass[pair[has_pair]] + rest[has_pair])
             sums = _sums(batch)
-            sums["texts"], sums["n_tokens"], sums["n_known"] = 1, np.bincount(text, minlength=len(batch)), np.bincount(of, minlength=len(batch))
-            sums["base"] = np.bincount(of, np.log10((counts[i] + 0.5) / smoothed), len(batch))
-            sums["score"] = np.bincount(of, score, len(batch))
+            if turn == 0:  # the other turns only add what they look up
+                score = -np.log10(weight)
+                score[has_pair] += np.log10(mass[pair[has_pair]] + rest[has_pair])
+                sums["texts"], sums["n_tokens"], sums["n_known"] = 1, np.bincount(text, minlength=len(batch)), np.bincount(of, minlength=len(batch))
+                sums["base"] = np.bincount(of, np.log10((counts[i] + 0.5) / smoothed), len(batch))
+                sums["score"] = np.bincount(of, score, len(batch))
             tokens = np.zeros(np.count_nonzero(~has_pair), TOKEN)
             tokens["text"], tokens["key"], tokens["rest"] = of[~has_pair], keys[~has_pair], rest[~has_pair]
-            yield from _rows([{"part": number % parts, "batch": 2 * number, "sums": sums.tobytes()}, *_dealt("tokens", 2 * number, tokens, tokens["key"], parts)]).to_batches()
+            part, number = number % (parts // TURNS) * TURNS + turn, number * (TURNS + 1) + turn
+            yield from _rows([{"part": part, "batch": number, "sums": sums.tobytes()}, *_dealt("tokens", number, tokens, tokens["key"], parts, turn)]).to_batches()
 
     def look_up_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The same for tokens that are rare or follow a rare one, whose rare words are to be looked up first."""
@@ -498,10 +502,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
             tokens["word"][i < 0], tokens["context"][u < 0] = word[i < 0], context[u < 0]
             tokens["seen"][i >= 0], tokens["parents"][i >= 0] = counts[i[i >= 0]], parents[i[i >= 0]]
             tokens["customers"][u >= 0], tokens["to_parent"][u >= 0] = counts[u[u >= 0]], to_parent[u[u >= 0]]
-            yield from _rows([
-                {"part": number % parts, "batch": 2 * number + 1, "sums": _sums(batch).tobytes()},
-                *_dealt("sought", 2 * number + 1, tokens, _sought_key(tokens), parts),
-            ]).to_batches()
+            part, number = number % parts, number * (TURNS + 1) + TURNS
+            yield from _rows([{"part": part, "batch": number, "sums": _sums(batch).tobytes()}, *_dealt("sought", number, tokens, _sought_key(tokens), parts)]).to_batches()
 
     def enter(rows: pa.Table, entries: pa.Table) -> pa.Table:
         """Gives tokens the entry of the word that they seek; they then seek their context or pair."""
@@ -566,9 +568,14 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     entered = lambda rows: rows.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(enter, ROWS)
     rare = saved(entered(texts.mapInArrow(look_up_rare, ROWS)), "rare-tokens")
     # Rare words after rare words take a second step.
-    rows = texts.mapInArrow(look_up, ROWS).unionByName(rare.filter("sought is null")).unionByName(entered(rare.filter("sought is not null")))
-    found = rows.groupBy("part").cogroup(model.masses.groupBy("part")).applyInArrow(find, ROWS)
-    per_text = found.groupBy("batch").applyInArrow(add_up, TEXT_SUMS).groupBy("doc_id", "text_hash").agg(
+    rare = rare.filter("sought is null").unionByName(entered(rare.filter("sought is not null")))
+    found = []
+    for turn in range(TURNS):
+        in_turn = F.col("part") % TURNS == turn
+        rows = texts.mapInArrow(partial(look_up, turn=turn), ROWS).unionByName(rare.filter(in_turn))
+        looked_up = rows.groupBy("part").cogroup(model.masses.filter(in_turn).groupBy("part")).applyInArrow(find, ROWS)
+        found.append(saved(looked_up, "text-sums"))
+    per_text = reduce(DataFrame.unionByName, found).groupBy("batch").applyInArrow(add_up, TEXT_SUMS).groupBy("doc_id", "text_hash").agg(
         F.sum("texts").alias("rows"), *[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "score")]
     )
     # Equal rows have been summed together.
