@@ -6,9 +6,13 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
+from trackside.operators import written
 from trackside.operators.enrich import prepare_sales
+from trackside.plans.learning import fit_and_score
 from trackside.plans.model import build_model
 from trackside.sources.feed import SALES_SCHEMA
 
@@ -48,3 +52,25 @@ def test_sales_are_written_by_date_without_a_sort(feed, scratch, monkeypatch):
     model = build_model(feed, f"{scratch}/by-date")
     assert "RebalancePartitions" in plans["transactions"] and "Sort" not in plans["transactions"]
     assert model.transactions.count() == 30 and model.trips.count() == 6
+
+
+def test_trips_are_rolled_up_from_small_portions_of_the_sales(feed, scratch, monkeypatch):
+    portions, write = {}, DataFrameWriter.parquet
+
+    def parquet(writer, path, *args, **options):
+        portions[path.rsplit("/", 1)[-1]] = [int(writer._spark.conf.get(name).rstrip("bB")) for name in written.PORTIONS]
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    monkeypatch.setattr(written, "ROWS_PER_FILE", 4)
+    model = build_model(feed.coalesce(1), f"{scratch}/portions")
+    assert portions["trip_rollup"] == list(written.PORTIONS.values()) != portions["transactions"]
+    assert max(row["count"] for row in model.current.groupBy(F.input_file_name()).count().collect()) <= 4
+    assert model.trips.count() == 6
+
+
+def test_a_model_is_learned_without_keeping_a_copy_of_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(DataFrame, "persist", lambda *_: pytest.fail("all rows were kept"))
+    rows = spark.range(200).selectExpr("cast(id as string) as id", "cast(id % 3 as string) as kind", "cast(id % 3 = 0 as double) as label")
+    scored = fit_and_score(rows, "id", ["kind"], []).collect()
+    assert len(scored) == 200 and all(row.prediction == row.label for row in scored)

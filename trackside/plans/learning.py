@@ -11,7 +11,6 @@ and every row of the table is scored.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -47,19 +46,16 @@ def _pipeline(categorical: list[str], numeric: list[str]) -> Pipeline:
 
 def fit_and_score(rows: DataFrame, key: str, categorical: list[str], numeric: list[str]) -> DataFrame:
     """Fit on the 'train' rows, score every row: key, split, label, probability, prediction."""
-    prepared = rows.withColumn("split", hash_split(F.col(key))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = _pipeline(categorical, numeric).fit(prepared.filter(F.col("split") == "train"))
-        scored = model.transform(prepared)
-        return scored.select(
-            key,
-            "split",
-            F.col("label").cast("int").alias("label"),
-            vector_to_array("probability")[1].alias("probability"),
-            F.col("prediction").cast("int").alias("prediction"),
-        )
-    finally:
-        prepared.unpersist()
+    # Not kept in the session: the few passes read columns of the model's files, and the fit keeps its own form of the rows.
+    prepared = rows.withColumn("split", hash_split(F.col(key)))
+    model = _pipeline(categorical, numeric).fit(prepared.filter(F.col("split") == "train"))
+    return model.transform(prepared).select(
+        key,
+        "split",
+        F.col("label").cast("int").alias("label"),
+        vector_to_array("probability")[1].alias("probability"),
+        F.col("prediction").cast("int").alias("prediction"),
+    )
 
 
 def held_out_auc(scored: DataFrame) -> float:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from trackside.operators import written
 from trackside.operators.current import KEY, checked_records
 from trackside.operators.enrich import TRANSACTION_COLUMNS, prepare_sales
 from trackside.operators.rollup import TRIP_KEYS, number_routes, number_trips, station_pairs, trip_aggregates
@@ -74,7 +75,7 @@ def _materialise(df: DataFrame, path: str | None, partition_by: str | None = Non
         with open_files(df.sparkSession):
             df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
     else:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("maxRecordsPerFile", written.ROWS_PER_FILE).parquet(path)
     # Read with the known schema: a table without rows may have no file to tell it.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
@@ -106,7 +107,8 @@ def build_model(feed: DataFrame, out_dir: str | None) -> Model:
     route_keys = routes.select("Route_ID", "Departure_Station", "Arrival_Station")
     sales_r = sales.join(route_keys, on=["Departure_Station", "Arrival_Station"], how="inner")
 
-    rollup = _materialise(trip_aggregates(sales_r, TRIP_KEYS), _sub(out_dir, "trip_rollup"))
+    with written.small_portions(feed.sparkSession):
+        rollup = _materialise(trip_aggregates(sales_r, TRIP_KEYS), _sub(out_dir, "trip_rollup"))
     trips = _materialise(number_trips(rollup), _sub(out_dir, "trips"))
 
     # Sort-merge join on the trip key; adaptive execution turns it into a
