@@ -26,6 +26,7 @@ from trackside.operators.current import KEY, LOADED, invalid_reason
 from trackside.operators.enrich import prepare_sales
 from trackside.operators.rollup import trip_aggregates
 from trackside.operators.stored import PART, month_part, overwrite_parts, read_stored
+from trackside.operators.written import ROWS_PER_FILE, small_portions
 from trackside.plans.incremental import STORE_SCHEMA, merged_parts, stored_sales
 from trackside.plans.model_sql import MODEL_SQL
 from trackside.session import store_dir
@@ -108,12 +109,13 @@ def apply_deliveries(batch: DataFrame, root: str) -> list[str]:
     rows, parts = merged_parts(stored_sales(spark, root), batch, "Date_of_Journey")
     if parts:
         # Written once, as three tables are made from it; the next micro-batch takes its place.
-        rows.write.mode("overwrite").parquet(f"{root}/merged")
+        rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{root}/merged")
         merged = spark.read.schema(rows.schema).parquet(f"{root}/merged")
         sales = _valid_sales(merged)
         sales = sales.withColumn(PART, month_part(F.col("Date_of_Journey").cast("string")))
         overwrite_parts(_hours(sales), f"{root}/hours", parts)
-        overwrite_parts(_route_trips(sales), f"{root}/routes", parts)
+        with small_portions(spark):
+            overwrite_parts(_route_trips(sales), f"{root}/routes", parts)
         overwrite_parts(merged, f"{root}/sales", parts)
     return parts
 
