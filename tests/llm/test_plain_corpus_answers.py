@@ -7,8 +7,10 @@ import random
 import re
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import MagicMock
 
 import corpus_pipeline
+import pyarrow as pa
 import xxhash
 from conftest import prose
 from pyspark.sql import functions as F
@@ -118,3 +120,12 @@ def test_pipeline_keeps_clean_documents_only(spark, tmp_path):
     for sequence in {piece.sequence_id for piece in pieces}:
         inside = sorted((piece.offset, piece.length) for piece in pieces if piece.sequence_id == sequence)
         assert [offset for offset, _ in inside] == [sum(length for _, length in inside[:i]) for i in range(len(inside))]
+
+
+def test_counted_pairs_leave_a_task_part_by_part():
+    texts = MagicMock()
+    language_model.count_pairs(texts, 5)
+    count = texts.select.return_value.mapInArrow.call_args.args[0]
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{i}" for i in range(200))]})
+    found = [found.to_pylist() for found in count(iter([batch]))]
+    assert [len(rows) for rows in found] == [1] * 5 and [rows[0]["part"] for rows in found] == [0, 1, 2, 3, 4]

@@ -47,7 +47,7 @@ FREQUENT_PAIRS = 1_500_000
 SETTLING, SAMPLES = 1, 2
 #: Tokens whose pairs a task counts together, and bytes of text for each part of the pairs.
 TOKENS_AT_ONCE = 3_000_000
-BYTES_PER_PART = 32_000_000
+BYTES_PER_PART = 8_000_000
 #: Pairs are looked up in so many turns, each for its share of the parts, so that they are not all on disk at once.
 TURNS = 3
 #: Words are known by 64-bit hashes: polynomials over random values of their bytes.  The end of a text is the empty word.
@@ -169,9 +169,12 @@ def count_pairs(texts: DataFrame, parts: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def counted() -> pa.RecordBatch:
+        def counted() -> Iterator[pa.RecordBatch]:
+            """Part by part, as Spark holds each batch in memory again."""
             context, word = (np.concatenate(keys) for keys in zip(*held))
-            return pa.RecordBatch.from_pylist(list(_pair_rows(context, word, np.ones(len(word), np.int64), parts)), schema)
+            held.clear()
+            for row in _pair_rows(context, word, np.ones(len(word), np.int64), parts):
+                yield pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
             word, context, _ = in_context(batch.column("text"))
@@ -179,10 +182,10 @@ def count_pairs(texts: DataFrame, parts: int) -> DataFrame:
                 held.append((context, word))
                 size += len(word)
             if size > TOKENS_AT_ONCE:
-                yield counted()
-                held, size = [], 0
+                yield from counted()
+                size = 0
         if held:
-            yield counted()
+            yield from counted()
 
     def merge(rows: pa.Table) -> pa.Table:
         found = [(words[context], words[word], n) for words, context, word, n in _pairs_in(rows)]
